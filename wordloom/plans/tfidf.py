@@ -36,16 +36,15 @@ def _tf_rows(per_doc: DataFrame) -> DataFrame:
             .select("doc_key", F.col("bucket").cast("int"), F.col("tf").cast("bigint")))
 
 
-def fit_corpus_idf(spark: SparkSession, base_dir: str, num_features: int = NUM_FEATURES,
-                   cutoff: str | None = None) -> tuple[hs.IdfModel, DataFrame]:
-    """Fit IDF weights; returns the model and the persisted per-document counts
-    of all documents, so they can be transformed without tokenizing again.
-
-    With ``cutoff`` only documents crawled before it are fitted on (null crawl
-    time excluded); all documents are still kept for the transform.
+def fit_documents_idf(docs: DataFrame, num_features: int = NUM_FEATURES,
+                      cutoff: str | None = None) -> tuple[hs.IdfModel, DataFrame]:
+    """Fit IDF weights on ``(doc_key, filtered_tokens[, crawled_at])`` rows.
+
+    Returns the model and the persisted per-document bucket counts of all
+    documents, so they can be transformed without tokenizing again. With
+    ``cutoff`` only documents crawled before it are fitted on (null crawl time
+    excluded); all documents are still kept for the transform.
     """
-    cols = ["crawled_at"] if cutoff is not None else []
-    docs = filtered_token_docs(spark, base_dir, cols)
     fit_flag = (F.coalesce(F.col("crawled_at") < F.to_timestamp(F.lit(cutoff)), F.lit(False))
                 if cutoff is not None else F.lit(True))
     flagged = docs.select("doc_key", "filtered_tokens", fit_flag.alias("_fit"))
@@ -59,6 +58,18 @@ def fit_corpus_idf(spark: SparkSession, base_dir: str, num_features: int = NUM_F
     return model, per_doc
 
 
+def fit_corpus_idf(spark: SparkSession, base_dir: str, num_features: int = NUM_FEATURES,
+                   cutoff: str | None = None) -> tuple[hs.IdfModel, DataFrame]:
+    """:func:`fit_documents_idf` over the crawl corpus of a table folder."""
+    cols = ["crawled_at"] if cutoff is not None else []
+    return fit_documents_idf(filtered_token_docs(spark, base_dir, cols), num_features, cutoff)
+
+
+def transform_documents(model: hs.IdfModel, per_doc: DataFrame) -> DataFrame:
+    """``(doc_key, bucket, tfidf)`` rows of persisted per-document counts."""
+    return model.transform(_tf_rows(per_doc)).select("doc_key", "bucket", "tfidf")
+
+
 def fit_idf(spark: SparkSession, base_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """``(bucket, doc_freq, idf)`` for every bucket, fitted on all documents."""
     model, _ = fit_corpus_idf(spark, base_dir, num_features)
@@ -191,35 +202,44 @@ REPORT_RECORD_SEP = "\x1e"
 _REPORT_PATTERN = r"(?s)^Record (\d+) \(doc_key (-?\d+)\)\nTF-IDF Vector: ([^\n]*)\nOriginal Text: (.*)$"
 
 
-def feature_report_rows(spark: SparkSession, base_dir: str, n: int = 20,
-                        num_features: int = NUM_FEATURES) -> DataFrame:
+def report_rows(docs: DataFrame, features: DataFrame, n: int = 20,
+                num_features: int = NUM_FEATURES) -> DataFrame:
     """``(record_no, doc_key, preview, vector_text)`` for the ``n`` smallest keys.
 
-    Weights are fitted on the whole corpus; only the chosen documents are
-    formatted.
+    ``docs`` holds ``(doc_key, text)``; ``features`` the ``(doc_key, bucket,
+    tfidf)`` rows. Only the chosen documents' rows are gathered, at most
+    ``num_features`` per document.
     """
-    docs = crawl_documents(spark, base_dir)
-    _, vectors = tfidf_vectors(spark, base_dir, num_features, docs)
-    first = docs.select("doc_key").orderBy("doc_key").limit(n)
-    chosen = vectors.join(first, "doc_key", "left_semi")
-    idx, vals = hs.sparse_parts("features")
+    first = docs.select("doc_key", "text").orderBy("doc_key").limit(n)
+    vec = (features.join(first.select("doc_key"), "doc_key", "left_semi")
+           .groupBy("doc_key").agg(F.array_sort(F.collect_list(F.struct("bucket", "tfidf"))).alias("e")))
+    j = first.join(vec, "doc_key", "left")
+    idx = F.coalesce(F.col("e.bucket"), F.array().cast("array<int>"))
+    vals = F.coalesce(F.col("e.tfidf"), F.array().cast("array<double>"))
+    # At most n rows reach this window: it numbers the report's own records.
     w = Window.orderBy("doc_key")
-    # At most n rows reach this window: it ranks the report's own records.
-    return chosen.select(
-        F.row_number().over(w).alias("record_no"), "doc_key",
-        F.concat(tx.preview("text", 100), F.lit("...")).alias("preview"),
-        vector_text(idx, vals, num_features).alias("vector_text"))
+    return j.select(F.row_number().over(w).alias("record_no"), "doc_key",
+                    F.concat(tx.preview("text", 100), F.lit("...")).alias("preview"),
+                    vector_text(idx, vals, num_features).alias("vector_text"))
 
 
-def write_feature_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 20,
-                         num_features: int = NUM_FEATURES) -> DataFrame:
-    """Write the report as a text file and return its records read back."""
-    rows = feature_report_rows(spark, base_dir, n, num_features)
-    out = out_dir or new_work_dir(spark, "feature_report")
+def write_report(rows: DataFrame, out: str) -> None:
+    """Write report rows as a text file, one record per separator."""
     text = F.format_string("Record %d (doc_key %d)\nTF-IDF Vector: %s\nOriginal Text: %s",
                            "record_no", "doc_key", "vector_text", "preview")
     (rows.orderBy("record_no").select(text.alias("value")).coalesce(1)
      .write.mode("errorifexists").option("lineSep", REPORT_RECORD_SEP).text(out))
+
+
+def write_feature_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 20,
+                         num_features: int = NUM_FEATURES) -> DataFrame:
+    """Write the report of the first ``n`` documents as a text file and return
+    its records read back. Weights are fitted on the whole corpus."""
+    docs = crawl_documents(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    filtered = docs.select("doc_key", tx.remove_stop_tokens(tx.delimited_tokens("text")).alias("filtered_tokens"))
+    model, per_doc = fit_documents_idf(filtered, num_features)
+    out = out_dir or new_work_dir(spark, "feature_report")
+    write_report(report_rows(docs, transform_documents(model, per_doc), n, num_features), out)
     return read_feature_report(spark, out)
 
 
@@ -232,31 +252,42 @@ def read_feature_report(spark: SparkSession, path: str) -> DataFrame:
                        F.regexp_extract("value", p, 3).alias("vector_text"))
 
 
-def run_metrics(spark: SparkSession, base_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
-    """One row: documents, vocabulary size, width, collision note and durations."""
-    docs = crawl_documents(spark, base_dir)
-    t0 = time.time()
-    model, vectors = tfidf_vectors(spark, base_dir, num_features, docs)
-    fit_s = time.time() - t0
-    t0 = time.time()
-    n_docs = vectors.count()
-    transform_s = time.time() - t0
-    vocab = (vectors.select("doc_key", "filtered_tokens").transform(explode_terms)
-             .select("term").distinct().agg(F.count(F.lit(1)).cast("bigint").alias("vocab_size")))
+def run_metrics(docs: DataFrame, n_docs: int, fit_seconds: float | None = None,
+                transform_seconds: float | None = None, num_features: int = NUM_FEATURES) -> DataFrame:
+    """One row: documents, vocabulary size, width, collision note, durations.
+
+    ``docs`` holds ``(doc_key, filtered_tokens)``.
+    """
+    vocab = (explode_terms(docs).select("term").distinct()
+             .agg(F.count(F.lit(1)).cast("bigint").alias("vocab_size")))
     return vocab.select(F.lit(n_docs).cast("bigint").alias("n_docs"), "vocab_size",
                         F.lit(num_features).alias("num_features"),
                         (F.lit(num_features) < F.col("vocab_size")).alias("collisions_expected"),
-                        F.lit(round(fit_s, 3)).alias("fit_seconds"),
-                        F.lit(round(transform_s, 3)).alias("transform_seconds"))
+                        F.lit(fit_seconds).cast("double").alias("fit_seconds"),
+                        F.lit(transform_seconds).cast("double").alias("transform_seconds"))
+
+
+METRICS_SCHEMA = ("n_docs bigint, vocab_size bigint, num_features int, collisions_expected boolean, "
+                  "fit_seconds double, transform_seconds double")
 
 
 def write_run_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       num_features: int = NUM_FEATURES) -> DataFrame:
-    """Write the run summary as a one-record JSON file and return it read back."""
+    """Fit and transform the corpus, timing both, then write the run summary
+    as a one-record JSON file and return it read back."""
+    docs = filtered_token_docs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    t0 = time.time()
+    model, per_doc = fit_documents_idf(docs, num_features)
+    model.weights.persist(StorageLevel.MEMORY_AND_DISK).count()
+    fit_s = time.time() - t0
+    t0 = time.time()
+    features = transform_documents(model, per_doc).persist(StorageLevel.MEMORY_AND_DISK)
+    features.count()
+    transform_s = time.time() - t0
     out = out_dir or new_work_dir(spark, "run_metrics")
-    run_metrics(spark, base_dir, num_features).coalesce(1).write.mode("errorifexists").json(out)
-    return (spark.read.schema("n_docs bigint, vocab_size bigint, num_features int, collisions_expected boolean, "
-                              "fit_seconds double, transform_seconds double").json(out))
+    run_metrics(docs, per_doc.count(), round(fit_s, 3), round(transform_s, 3), num_features) \
+        .coalesce(1).write.mode("errorifexists").json(out)
+    return spark.read.schema(METRICS_SCHEMA).json(out)
 
 
 def count_vectors(spark: SparkSession, base_dir: str, cutoff: str = "2026-02-01 00:00:00") -> DataFrame:
