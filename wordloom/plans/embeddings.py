@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import vectors as vx
 from ..operators import projection as pj
-from ..operators.similarity import top_k_cosine
+from ..operators.similarity import ivf_top_k_cosine, top_k_cosine
 from ..operators.vocabulary import number_in_order
 from ..session import new_work_dir, read_table
 from ..sources import embeddings as emb
@@ -114,6 +114,20 @@ def _answer_neighbours(spark: SparkSession, base_dir: str, which: str) -> DataFr
     return top_k_cosine(qs, units.withColumnRenamed("unit", "cvec"), "query_id", "word")
 
 
+def approx_most_similar(spark: SparkSession, base_dir: str, probe_fraction: float = 0.25) -> DataFrame:
+    """Nearest words for every one-positive-word question, searching only the
+    inverted-file lists nearest to each question (exact scores, bounded
+    recall loss)."""
+    nq = read_table(spark, base_dir, "neighbour_queries")
+    nq = nq.where((_size0("positive") == 1) & (_size0("negative") == 0))
+    nq = nq.withColumn("k", F.coalesce(F.col("topn"), F.lit(DEFAULT_TOPN))).where(F.col("k") > 0)
+    units = _units(spark, base_dir)
+    qs = signed_questions(_neighbour_entries(nq), units, "query_id").where(F.col("status") == "ok")
+    qs = qs.join(nq.select("query_id", "k"), "query_id")
+    return ivf_top_k_cosine(qs, units.withColumnRenamed("unit", "cvec"), "query_id", "word",
+                            probe_fraction=probe_fraction)
+
+
 def most_similar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest words for every one-positive-word question."""
     return _answer_neighbours(spark, base_dir, "positive")
