@@ -5,11 +5,12 @@ checkpoint folder, processes everything available and returns; running it
 again later continues from the checkpoint with only the new input. Every
 ``read_*`` function returns the job's current result from its output folder.
 
-Repeated deliveries of a crawl record repeat the whole row, including its
-arrival time, and first deliveries arrive with rising arrival times. So a
-record whose arrival time is behind the stream's watermark is always a
-repeat, and deduplicating on ``(doc_key, ingested_at)`` under a watermark on
-``ingested_at`` is exact while keeping only recent keys in state.
+Repeated deliveries of a crawl record repeat the whole row and may arrive
+at any later time, so deduplication keeps every document key seen in the
+streaming state store (checkpointed with the query; use the RocksDB state
+store provider for large key sets). When the feed is known to deliver first
+copies in rising arrival time, ``dedup_deliveries(stream, delay=...)`` bounds
+that state with a watermark instead.
 """
 
 from __future__ import annotations
@@ -24,12 +25,20 @@ from ..sources.crawl import CRAWL_COLUMNS
 from ..sources.text_files import with_decoded
 from .batches import batch_writer, read_before, read_latest, read_sum, read_table_or_empty, run_available
 
-DEDUP_DELAY = "1 hour"
 LATE_AFTER = "INTERVAL 48 HOURS"
 
 
-def dedup_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of crawl records (see the module notes)."""
+def dedup_deliveries(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of crawl records.
+
+    Without ``delay`` every key stays in state, which is exact for any
+    arrival order. With ``delay``, keys are kept only while their arrival time
+    is within ``delay`` of the newest one; copies behind the watermark are
+    dropped as late, which is exact only when first deliveries arrive in
+    rising arrival time.
+    """
+    if delay is None:
+        return stream.dropDuplicates(["doc_key"])
     return stream.withWatermark("ingested_at", delay).dropDuplicates(["doc_key", "ingested_at"])
 
 
@@ -144,17 +153,22 @@ def _new_terms_maker(out_dir: str):
         docs = _filtered_tokens(batch.select(F.to_date("ingested_at").alias("day"), "text"))
         terms = (docs.select("day", F.explode("filtered_tokens").alias("term")).where(F.length("term") > 1)
                  .groupBy("term").agg(F.min("day").alias("first_day")))
-        seen = read_before(spark, f"{out_dir}/seen", _SEEN_SCHEMA, batch_id).select("term")
-        return {"seen": terms.join(seen, "term", "left_anti"),
+        seen = (read_before(spark, f"{out_dir}/seen", _SEEN_SCHEMA, batch_id)
+                .groupBy("term").agg(F.min("first_day").alias("_prev")))
+        changed = (terms.join(seen, "term", "left")
+                   .where(F.col("_prev").isNull() | (F.col("first_day") < F.col("_prev")))
+                   .select("term", "first_day"))
+        return {"seen": changed,
                 "days": batch.select(F.to_date("ingested_at").alias("day")).distinct()}
     return make
 
 
 def run_new_terms_daily(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Record each term the first time it appears, with its arrival day.
+    """Record each term's earliest arrival day.
 
-    The set of seen terms is the job's state, kept as a table: each batch
-    adds only terms that no earlier batch has seen.
+    The seen terms are the job's state, kept as a table: a batch writes a
+    term only when no earlier batch has seen it, or has seen it only on a later
+    day (records may arrive out of day order).
     """
     q = stream.writeStream.foreachBatch(batch_writer(out_dir, _new_terms_maker(out_dir)))
     run_available(q, checkpoint_dir)
@@ -219,12 +233,11 @@ def run_idf_update(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                    num_features: int = hs.DEFAULT_NUM_FEATURES) -> None:
     """Add each batch's new documents to stored bucket document frequencies.
 
-    Shards may arrive in any time order, so every document key ever counted
-    stays in the deduplication state; the frequencies themselves are stored
-    as per-batch increments with the document count next to them.
+    Every document key ever counted stays in the deduplication state; the
+    frequencies themselves are stored as per-batch increments with the
+    document count next to them.
     """
-    q = (stream.dropDuplicates(["doc_key"]).writeStream
-         .foreachBatch(batch_writer(out_dir, _idf_increments(num_features))))
+    q = dedup_deliveries(stream).writeStream.foreachBatch(batch_writer(out_dir, _idf_increments(num_features)))
     run_available(q, checkpoint_dir)
 
 
