@@ -14,7 +14,7 @@ from wordloom.session import build_session
 def spark():
     s = build_session("local[*]", shuffle_partitions=8, app_name="wordloom-tests")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
     s.stop()
 
