@@ -98,3 +98,26 @@ def test_ivf_scores_are_exact_and_recall_high(spark):
         assert abs(s - float(qvecs[qid] @ cvecs[words.index(w)])) < 1e-9
     recall = sum((qid, w) in exact for qid, _, w, _ in got) / len(want)
     assert recall >= 0.6
+
+
+def test_sparse_kernel_chunking_gives_same_scores(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    import pandas as pd
+
+    def block(n, prefix):
+        idx = [np.sort(rng.choice(50, size=rng.integers(0, 12), replace=False)).tolist() for _ in range(n)]
+        val = [rng.random(len(i)).tolist() for i in idx]
+        return pd.DataFrame({f"{prefix}_idx": idx, f"{prefix}_val": val})
+
+    q, c = block(30, "q"), block(25, "c")
+    whole = sim._sparse_scores(q, c)
+    monkeypatch.setattr(sim, "SPARSE_PAIR_CHUNK", 3)
+    chunked = sim._sparse_scores(q, c)
+    dense_q = np.zeros((30, 50))
+    dense_c = np.zeros((25, 50))
+    for i, (ix, vx) in enumerate(zip(q.q_idx, q.q_val)):
+        dense_q[i, ix] = vx
+    for i, (ix, vx) in enumerate(zip(c.c_idx, c.c_val)):
+        dense_c[i, ix] = vx
+    assert np.allclose(whole, dense_q @ dense_c.T, atol=1e-12)
+    assert np.allclose(chunked, whole, atol=1e-12)

@@ -2,6 +2,11 @@
 
 All functions are built-in higher-order expressions (``zip_with``,
 ``aggregate``, ``transform``), so they run in the JVM without Python.
+
+A per-row number used inside a lambda (a norm, a weight) is first repeated
+into an array and zipped in, never referenced from the lambda: Spark inlines
+column expressions into lambdas, so a norm referenced there would be
+recomputed for every element.
 """
 
 from __future__ import annotations
@@ -28,14 +33,31 @@ def norm(v: Column | str) -> Column:
     return F.sqrt(F.aggregate(_col(v), F.lit(0.0), lambda acc, x: acc + x * x))
 
 
+def _repeated(s: Column, like: Column) -> Column:
+    """``s`` evaluated once per row, repeated to the length of ``like``."""
+    return F.array_repeat(s, F.size(like))
+
+
 def scale(v: Column | str, s: Column | float) -> Column:
-    s = s if isinstance(s, Column) else F.lit(s)
-    return F.transform(_col(v), lambda x: x * s)
+    """``v * s`` element-wise."""
+    arr = _col(v)
+    if not isinstance(s, Column):
+        return F.transform(arr, lambda x: x * F.lit(float(s)))
+    return F.zip_with(arr, _repeated(s, arr), lambda x, f: x * f)
+
+
+def divide(v: Column | str, s: Column) -> Column:
+    """``v / s`` element-wise, with ``s`` evaluated once per row."""
+    arr = _col(v)
+    return F.zip_with(arr, _repeated(s, arr), lambda x, d: x / d)
 
 
 def add(a: Column | str, b: Column | str, weight_b: Column | float = 1.0) -> Column:
-    w = weight_b if isinstance(weight_b, Column) else F.lit(weight_b)
-    return F.zip_with(_col(a), _col(b), lambda x, y: x + w * y)
+    """``a + weight_b * b`` element-wise."""
+    if not isinstance(weight_b, Column):
+        w = F.lit(float(weight_b))
+        return F.zip_with(_col(a), _col(b), lambda x, y: x + w * y)
+    return F.zip_with(_col(a), scale(b, weight_b), lambda x, y: x + y)
 
 
 def subtract(a: Column | str, b: Column | str) -> Column:
@@ -45,7 +67,7 @@ def subtract(a: Column | str, b: Column | str) -> Column:
 def unit(v: Column | str) -> Column:
     """``v / |v|``; null when the length is zero."""
     n = norm(v)
-    return F.when(n > 0, F.transform(_col(v), lambda x: x / n))
+    return F.when(n > 0, divide(v, n))
 
 
 def signed_sum(items: Column | str, dim: int, vec_field: str = "unit", sign_field: str = "sign") -> Column:

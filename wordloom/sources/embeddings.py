@@ -50,7 +50,7 @@ def unit_vectors(word_vectors: DataFrame, dim: int = DIM) -> DataFrame:
     """``(word, norm, unit array<double>)`` for every usable word."""
     v = validated(word_vectors, dim).where("valid")
     d = vx.as_double("vector")
-    return v.select("word", "norm", F.transform(d, lambda x: x / F.col("norm")).alias("unit"))
+    return v.select("word", "norm", vx.divide(d, F.col("norm")).alias("unit"))
 
 
 def raw_vectors(word_vectors: DataFrame, dim: int = DIM) -> DataFrame:
