@@ -34,6 +34,22 @@ def add_filtered_tokens(df: DataFrame, tokens_col: str = "tokens", out_col: str
     return df.withColumn(out_col, tx.remove_stop_tokens(F.col(tokens_col), stop_words))
 
 
+def token_rows(df: DataFrame, keys: str | list[str], tokens: Column, term_col: str = "term",
+               with_pos: bool = True) -> DataFrame:
+    """One row per token of a token-array expression: ``(*keys, [pos,] term)``.
+
+    Uses the outer generator and drops the one null row an empty array
+    gives. With the plain generator Spark infers a ``size(tokens) > 0``
+    filter and pushes it below the projection, which evaluates the tokenizer
+    a second time for every row. Token arrays hold no nulls, so the rows are
+    the same.
+    """
+    ks = [keys] if isinstance(keys, str) else list(keys)
+    gen = (F.posexplode_outer(tokens).alias("pos", term_col) if with_pos
+           else F.explode_outer(tokens).alias(term_col))
+    return df.select(*ks, gen).where(F.col(term_col).isNotNull())
+
+
 def explode_tokens(df: DataFrame, key: str | list[str], tokens_col: str = "tokens",
                    min_length: int | None = None) -> DataFrame:
     """One row per token: ``(*key, pos int, term string)``; pos counts from 0.
@@ -41,8 +57,7 @@ def explode_tokens(df: DataFrame, key: str | list[str], tokens_col: str = "token
     With ``min_length``, tokens shorter than that many code points are dropped
     after numbering, so ``pos`` stays the position in the full list.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    out = df.select(*keys, F.posexplode(F.col(tokens_col)).alias("pos", "term"))
+    out = token_rows(df, key, F.col(tokens_col))
     if min_length:
         out = out.where(F.length("term") >= min_length)
     return out
@@ -51,5 +66,5 @@ def explode_tokens(df: DataFrame, key: str | list[str], tokens_col: str = "token
 def token_counts(df: DataFrame, key: str | list[str], tokens_col: str = "tokens") -> DataFrame:
     """``(*key, term, n)``: occurrences of each term per key, map-side combined."""
     keys = [key] if isinstance(key, str) else list(key)
-    return (df.select(*keys, F.explode(F.col(tokens_col)).alias("term"))
+    return (token_rows(df, keys, F.col(tokens_col), with_pos=False)
             .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
+from ..operators.tokens import token_rows
 from ..sources.crawl import documents, read_crawl_records
 
 # Cut-off of the "earlier documents" that fit models applied to all documents.
@@ -46,5 +47,4 @@ def explode_terms(docs_with_filtered: DataFrame, keys: list[str] | None = None)
     one-character tokens are dropped.
     """
     ks = keys or ["doc_key"]
-    return (docs_with_filtered.select(*ks, F.posexplode("filtered_tokens").alias("pos", "term"))
-            .where(F.length("term") > 1))
+    return token_rows(docs_with_filtered, ks, F.col("filtered_tokens")).where(F.length("term") > 1)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
+from ..operators.tokens import token_rows
 from ..session import read_table
 from .corpus import crawl_documents, explode_terms, filtered_token_docs
 
@@ -22,7 +23,7 @@ MAX_LITERAL_STOP_WORDS = 100_000
 
 def _token_rows(spark, base_dir, tokenizer) -> DataFrame:
     docs = crawl_documents(spark, base_dir)
-    return docs.select("doc_key", F.posexplode(tokenizer("text")).alias("pos", "term"))
+    return token_rows(docs, "doc_key", tokenizer("text"))
 
 
 def tokenize_whitespace(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def tokenize_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_stopwords_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delimited tokens without Spark's English stop words; pos among kept tokens."""
     docs = filtered_token_docs(spark, base_dir)
-    return docs.select("doc_key", F.posexplode("filtered_tokens").alias("pos", "term"))
+    return token_rows(docs, "doc_key", F.col("filtered_tokens"))
 
 
 def stop_set(spark: SparkSession, base_dir: str, set_name: str) -> DataFrame:
@@ -66,8 +67,7 @@ def remove_stopwords_text(spark: SparkSession, base_dir: str, set_name: str = "s
     if n <= MAX_LITERAL_STOP_WORDS:
         words = [r[0] for r in words_df.collect()]
         return docs.select("doc_key", tx.remove_stop_words_text("text", words).alias("text"))
-    pieces = docs.select("doc_key", F.posexplode(tx.extract_tokens("text", tx.NON_SPACE, lowercase=False))
-                         .alias("pos", "piece"))
+    pieces = token_rows(docs, "doc_key", tx.extract_tokens("text", tx.NON_SPACE, lowercase=False), "piece")
     kept = pieces.join(words_df, F.lower(pieces.piece) == words_df.word, "left_anti")
     joined = (kept.groupBy("doc_key")
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "piece"))),
@@ -134,8 +134,10 @@ def corpus_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokenizer_vocabulary_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count, distinct terms and empty documents of each tokenizer.
 
-    All four token lists are made in one pass over the documents; the four
-    distinct-term counts share one shuffle keyed by (tokenizer, term).
+    All four token lists are made in one pass over the documents and feed a
+    single aggregation keyed by (tokenizer, term), combined on the map side.
+    An empty token list leaves one null term, so the same counts also give
+    the empty documents.
     """
     docs = crawl_documents(spark, base_dir)
     delim = tx.delimited_tokens("text")
@@ -144,15 +146,14 @@ def tokenizer_vocabulary_comparison(spark: SparkSession, base_dir: str) -> DataF
         F.struct(F.lit("word_punct").alias("tokenizer"), tx.word_punct_tokens("text").alias("toks")),
         F.struct(F.lit("delimited").alias("tokenizer"), delim.alias("toks")),
         F.struct(F.lit("delimited_no_stopwords").alias("tokenizer"), tx.remove_stop_tokens(delim).alias("toks")),
-    ).alias("lists")).select(F.inline("lists"))
-    sizes = lists.groupBy("tokenizer").agg(
-        F.sum(F.size("toks")).cast("bigint").alias("n_tokens"),
-        F.count_if(F.size("toks") == 0).cast("bigint").alias("n_empty_documents"))
-    distinct = (lists.select("tokenizer", F.explode("toks").alias("term")).distinct()
-                .groupBy("tokenizer").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct")))
-    return (sizes.join(distinct, "tokenizer", "left")
-            .select("tokenizer", "n_tokens", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-                    "n_empty_documents"))
+    ).alias("lists")).select(F.inline_outer("lists"))
+    per_term = (lists.select("tokenizer", F.explode_outer("toks").alias("term"))
+                .groupBy("tokenizer", "term").agg(F.count(F.lit(1)).alias("n")))
+    known = F.col("term").isNotNull()
+    return per_term.groupBy("tokenizer").agg(
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.count_if(known).cast("bigint").alias("n_distinct"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("bigint").alias("n_empty_documents"))
 
 
 def stopword_share(spark: SparkSession, base_dir: str) -> DataFrame:

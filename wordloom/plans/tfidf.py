@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..operators import hashing as hs
+from ..operators.tokens import token_rows
 from ..operators.vocabulary import CountVectorizer, fit_vocabulary
 from ..session import new_work_dir
 from ..sources.crawl import read_crawl_records
@@ -107,7 +108,7 @@ def count_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def _hashed_terms(spark: SparkSession, base_dir: str, num_features: int) -> DataFrame:
     """Distinct filtered tokens (one-character ones included) with their bucket."""
     docs = filtered_token_docs(spark, base_dir)
-    terms = docs.select(F.explode("filtered_tokens").alias("term")).distinct()
+    terms = token_rows(docs, [], F.col("filtered_tokens"), with_pos=False).distinct()
     return hs.term_buckets(terms, "term", num_features)
 
 
@@ -145,7 +146,7 @@ def top_tfidf_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
     """
     docs = filtered_token_docs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     n_docs = docs.count()
-    counts = (docs.select("doc_key", F.explode("filtered_tokens").alias("term"))
+    counts = (token_rows(docs, "doc_key", F.col("filtered_tokens"), with_pos=False)
               .groupBy("doc_key", "term").agg(F.count(F.lit(1)).alias("n")))
     dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n = F.lit(float(n_docs))

@@ -49,7 +49,10 @@ def documents(records: DataFrame, columns: list[str] | None = None) -> DataFrame
     """One row per distinct ``doc_key``.
 
     Repeated deliveries are identical, so keeping any copy is exact. Only the
-    requested columns travel through the shuffle.
+    requested columns travel through the shuffle. The result is hash
+    partitioned by ``doc_key``, so later per-document grouping (a key that
+    starts with ``doc_key``) needs no further shuffle; copies of a hot key
+    are dropped on the map side before the shuffle.
     """
     cols = columns or CRAWL_COLUMNS
     if "doc_key" not in cols:

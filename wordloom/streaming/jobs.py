@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..operators import hashing as hs
+from ..operators.tokens import token_rows
 from ..operators.vocabulary import number_in_order
 from ..sources.crawl import CRAWL_COLUMNS
 from ..sources.text_files import with_decoded
@@ -88,8 +89,8 @@ def read_tfidf_features(spark: SparkSession, out_dir: str) -> DataFrame:
 def _daily_term_increments(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
     late = batch.where(_too_late())
     kept = _filtered_tokens(batch.where(~_too_late()).select("crawled_at", "text"))
-    terms = (kept.select(F.date_trunc("day", "crawled_at").alias("window_start"),
-                         F.explode("filtered_tokens").alias("term"))
+    days = kept.select(F.date_trunc("day", "crawled_at").alias("window_start"), "filtered_tokens")
+    terms = (token_rows(days, "window_start", F.col("filtered_tokens"), with_pos=False)
              .where(F.length("term") > 1))
     return {
         "counts": terms.groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("n")),
@@ -151,7 +152,7 @@ def _new_terms_maker(out_dir: str):
     def make(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         spark = batch.sparkSession
         docs = _filtered_tokens(batch.select(F.to_date("ingested_at").alias("day"), "text"))
-        terms = (docs.select("day", F.explode("filtered_tokens").alias("term")).where(F.length("term") > 1)
+        terms = (token_rows(docs, "day", F.col("filtered_tokens"), with_pos=False).where(F.length("term") > 1)
                  .groupBy("term").agg(F.min("day").alias("first_day")))
         seen = (read_before(spark, f"{out_dir}/seen", _SEEN_SCHEMA, batch_id)
                 .groupBy("term").agg(F.min("first_day").alias("_prev")))
@@ -257,7 +258,8 @@ def _vocabulary_maker(out_dir: str):
     def make(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         spark = batch.sparkSession
         d = with_decoded(batch).where("valid_utf8")
-        terms = (d.select(F.to_date("modified_at").alias("day"), F.explode(tx.word_punct_tokens("text")).alias("term"))
+        days = d.select(F.to_date("modified_at").alias("day"), tx.word_punct_tokens("text").alias("toks"))
+        terms = (token_rows(days, "day", F.col("toks"), with_pos=False)
                  .groupBy("term").agg(F.min("day").alias("first_day")))
         known = read_before(spark, f"{out_dir}/vocabulary", _VOCAB_SCHEMA, batch_id)
         offset = known.count()
