@@ -63,3 +63,10 @@ def test_heavy_hitters_bounds(spark):
         if n > slack:
             assert t in est
     assert est["hot"] >= 3000 - slack
+
+
+def test_heavy_hitters_over_token_arrays(spark):
+    docs = [["a", "b", "a"], [], None, ["a", "c"], ["b"] * 5]
+    df = spark.createDataFrame([(d,) for d in docs], "toks array<string>").repartition(3)
+    est = {r.toks: r.est_count for r in heavy_hitters(df, "toks", m=10).collect()}
+    assert est == {"a": 3, "b": 6, "c": 1}

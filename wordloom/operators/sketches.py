@@ -13,15 +13,19 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _misra_gries(col: str, m: int):
+def _misra_gries(col: str, m: int, arrays: bool):
     def fn(batches):
         counters = pd.Series(dtype="int64")
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            batch = pdf[col].value_counts()
+            values = pdf[col].explode().dropna() if arrays else pdf[col]
+            if len(values) == 0:
+                continue
+            batch = values.value_counts()
             counters = counters.add(batch, fill_value=0).astype("int64")
             if len(counters) > m:
                 cut = counters.nlargest(m + 1).iloc[-1]
@@ -35,9 +39,13 @@ def _misra_gries(col: str, m: int):
 def heavy_hitters(items: DataFrame, col: str, m: int = 2000) -> DataFrame:
     """``(col, est_count)``: estimated counts of the frequent values of ``col``.
 
+    ``col`` is a string column, or an array of strings whose elements are
+    the items (for example one token list per document, which crosses into
+    Python as one Arrow list per row instead of one row per token).
     Every value's estimate is at most its true count and at least the true
     count minus ``T / (m + 1)``. Values that are not frequent may be missing.
     """
+    arrays = isinstance(items.schema[col].dataType, T.ArrayType)
     summaries = items.select(col).where(F.col(col).isNotNull()).mapInPandas(
-        _misra_gries(col, m), f"{col} string, n bigint")
+        _misra_gries(col, m, arrays), f"{col} string, n bigint")
     return summaries.groupBy(col).agg(F.sum("n").cast("bigint").alias("est_count"))
