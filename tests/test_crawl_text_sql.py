@@ -25,6 +25,7 @@ CASES = [
     (ct.stopword_share, sql.STOPWORD_SHARE_SQL),
     (ct.term_frequencies, sql.TERM_FREQUENCIES_SQL),
     (ct.host_term_statistics, sql.HOST_TOP_TERMS_SQL),
+    (ct.host_vocabulary_growth, sql.HOST_VOCABULARY_GROWTH_SQL),
 ]
 
 

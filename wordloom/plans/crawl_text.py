@@ -191,3 +191,29 @@ def host_term_statistics(spark: SparkSession, base_dir: str, k: int = 20) -> Dat
     w = Window.partitionBy("host").orderBy(F.col("n").desc(), F.col("term"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("host", "rank", "term", F.col("n").cast("bigint")))
+
+
+def host_vocabulary_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host and UTC day of crawl time: documents, filtered terms (longer
+    than one character) the host shows for the first time that day, and the
+    host's vocabulary size up to that day.
+
+    Shows which sites keep bringing new vocabulary and which repeat
+    themselves. Documents without host or crawl time take no part. The first
+    day of each (host, term) is a minimum combined on the map side, and
+    grouping by (host, term) spreads even a host with a large share of the
+    corpus over all tasks; the running total is a window over one row per
+    host and day.
+    """
+    docs = (filtered_token_docs(spark, base_dir, ["host", "crawled_at"])
+            .where(F.col("host").isNotNull() & F.col("crawled_at").isNotNull())
+            .withColumn("day", F.to_date("crawled_at")))
+    first = (explode_terms(docs, ["host", "day"]).groupBy("host", "term")
+             .agg(F.min("day").alias("day")))
+    new = first.groupBy("host", "day").agg(F.count(F.lit(1)).alias("new_terms"))
+    per_day = docs.groupBy("host", "day").agg(F.count(F.lit(1)).cast("bigint").alias("n_documents"))
+    w = Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_day.join(new, ["host", "day"], "left")
+            .select("host", "day", "n_documents",
+                    F.coalesce("new_terms", F.lit(0)).cast("bigint").alias("new_terms"))
+            .withColumn("vocabulary_size", F.sum("new_terms").over(w).cast("bigint")))

@@ -67,3 +67,14 @@ USER_STOPWORDS_TEXT_SQL = (
     "WHERE set_name = 'short_list' AND word IS NOT NULL) "
     f"SELECT doc_key, array_to_string(list_filter({tokens('text', NON_SPACE, lowercase=False)}, "
     f"lambda p: NOT list_contains(sw, {lower('p')})), ' ') AS text FROM docs, s")
+
+HOST_VOCABULARY_GROWTH_SQL = (
+    f"WITH {EXPLODED_TERMS}, d AS (SELECT doc_key, host, CAST(crawled_at AS DATE) AS day FROM filt "
+    "WHERE host IS NOT NULL AND crawled_at IS NOT NULL), "
+    "f AS (SELECT d.host, term, min(day) AS day FROM terms JOIN d USING (doc_key) GROUP BY d.host, term), "
+    "n AS (SELECT host, day, count(*) AS new_terms FROM f GROUP BY host, day), "
+    "p AS (SELECT host, day, count(*) AS n_documents FROM d GROUP BY host, day) "
+    "SELECT host, day, CAST(n_documents AS BIGINT) AS n_documents, "
+    "CAST(coalesce(new_terms, 0) AS BIGINT) AS new_terms, "
+    "CAST(sum(coalesce(new_terms, 0)) OVER (PARTITION BY host ORDER BY day) AS BIGINT) AS vocabulary_size "
+    "FROM p LEFT JOIN n USING (host, day)")
