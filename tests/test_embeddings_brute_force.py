@@ -77,3 +77,12 @@ def test_normalize_embeddings(spark, sf001, units, work_dir):
     got = {r.word: np.array(r.unit) for r in embeddings.normalize_embeddings(spark, sf001, f"{work_dir}/n").collect()}
     assert set(got) == set(u)
     assert all(np.allclose(got[w], u[w], atol=1e-12) for w in u)
+
+
+def test_approx_recall_report(spark, sf001):
+    exact = embeddings.most_similar(spark, sf001)
+    rep = {r.query_id: r for r in embeddings.approx_most_similar_recall(spark, sf001).collect()}
+    n_exact = {r.query_id: r["count"] for r in exact.groupBy("query_id").count().collect()}
+    assert {q: r.n_exact for q, r in rep.items()} == n_exact
+    assert all(0 <= r.n_found <= r.n_exact and abs(r.recall - r.n_found / r.n_exact) < 1e-12 for r in rep.values())
+    assert sum(r.n_found for r in rep.values()) >= 0.9 * sum(n_exact.values())

@@ -128,6 +128,23 @@ def approx_most_similar(spark: SparkSession, base_dir: str, probe_fraction: floa
                             probe_fraction=probe_fraction)
 
 
+def approx_most_similar_recall(spark: SparkSession, base_dir: str, probe_fraction: float = 0.25) -> DataFrame:
+    """How much of the exact answer the inverted-file search finds.
+
+    Per answered one-positive-word question: the exact top-k rows, how many
+    of their words the approximate search returns, and that share. Both
+    searches run over the whole tables; the comparison is an equi-join on
+    (question, word), so it costs no more than the searches.
+    """
+    exact = most_similar(spark, base_dir).select("query_id", "word")
+    approx = approx_most_similar(spark, base_dir, probe_fraction).select("query_id", "word",
+                                                                          F.lit(1).alias("_hit"))
+    per_q = (exact.join(approx, ["query_id", "word"], "left").groupBy("query_id")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("n_exact"),
+                  F.count("_hit").cast("bigint").alias("n_found")))
+    return per_q.withColumn("recall", F.col("n_found") / F.col("n_exact"))
+
+
 def most_similar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest words for every one-positive-word question."""
     return _answer_neighbours(spark, base_dir, "positive")
