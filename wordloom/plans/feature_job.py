@@ -28,7 +28,9 @@ from .tfidf import (METRICS_SCHEMA, NUM_FEATURES, fit_documents_idf, read_featur
 
 def tfidf_feature_job(spark: SparkSession, shards_path: str, out_dir: str,
                       num_features: int = NUM_FEATURES, report_size: int = 20) -> DataFrame:
-    """Run the job and return the written feature table read back."""
+    """Hashed TF-IDF over JSON-lines crawl shards: writes weights, features,
+    run metrics, report and parse errors under ``out_dir`` and returns the
+    feature table read back."""
     records = read_json_shards(spark, shards_path, with_corrupt=True)
     unkeyed = records.where(F.col("doc_key").isNull() | F.col("_corrupt_record").isNotNull())
     unkeyed.agg(F.count(F.lit(1)).alias("n_unparsed")).write.mode("errorifexists").json(f"{out_dir}/parse_errors")
