@@ -10,7 +10,7 @@ from wordloom.operators import hashing as hs
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as published by its author."""
+    """MurmurHash3 x86 32-bit in plain Python, following the published algorithm."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed
     n = len(data)
