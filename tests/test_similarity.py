@@ -121,3 +121,30 @@ def test_sparse_kernel_chunking_gives_same_scores(spark, monkeypatch):
         dense_c[i, ix] = vx
     assert np.allclose(whole, dense_q @ dense_c.T, atol=1e-12)
     assert np.allclose(chunked, whole, atol=1e-12)
+
+
+def test_plan_blocks_budget_and_parallelism():
+    # Blocks fit the budget: 10,000 rows of 1 KB in 1 MB blocks.
+    qb, cb = sim.plan_blocks(10_000, 10_000, 1024, 1024, min_tasks=1, block_bytes=1 << 20)
+    assert (qb, cb) == (10, 10)
+    # Small sides are split only until every slot has work, on the cheaper side.
+    qb, cb = sim.plan_blocks(100, 100_000, 800, 800, min_tasks=8, block_bytes=1 << 30)
+    assert qb * cb >= 8 and qb == 1
+    qb, cb = sim.plan_blocks(3, 2, 10, 10, min_tasks=100)
+    assert (qb, cb) == (3, 2)
+
+
+def test_kernel_scores_questions_in_chunks(monkeypatch):
+    import pandas as pd
+    rng = np.random.default_rng(2)
+    words = [f"c{i}" for i in range(50)]
+    cv = _unit(rng, 50, 4)
+    qv = _unit(rng, 9, 4)
+    qpdf = pd.DataFrame({"qid": np.arange(9), "qvec": list(qv), "k": 3, "exclude": [["c1"]] * 9})
+    cpdf = pd.DataFrame({"word": words, "cvec": list(cv)})
+    whole = sim._block_kernel("qid", "word", sim._dense_scores)(qpdf, cpdf)
+    monkeypatch.setattr(sim, "SCORE_BYTES", 8 * 50 * 2)
+    chunked = sim._block_kernel("qid", "word", sim._dense_scores)(qpdf, cpdf)
+    assert whole[["qid", "word"]].equals(chunked[["qid", "word"]])
+    assert np.allclose(whole.score, chunked.score, atol=1e-12)
+    assert len(whole) == 27 and "c1" not in set(whole.word)
