@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "wordloom",
                   extra: dict | None = None) -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE, no UI)."""
+    """A session configured the way the jobs expect (UTC, AQE with skew-join
+    splitting, Arrow transfer, RocksDB streaming state, no UI)."""
     b = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -26,6 +27,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming state (seen document keys, per-url versions) lives in
+        # RocksDB on local disk, not on the JVM heap, so it can outgrow memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for k, v in (extra or {}).items():
         b = b.config(k, v)
