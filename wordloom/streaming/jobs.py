@@ -196,19 +196,21 @@ def run_page_features(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> N
     """Keep one current row per url: the version with the latest crawl time
     (then arrival time, then key) and the number of versions seen.
 
-    A streaming aggregation keyed by url holds each url's current version
-    and its set of document keys; each micro-batch writes the urls it
-    changed, and readers keep each url's newest row.
+    Repeated deliveries are dropped first (document keys seen are kept in
+    state), so a streaming aggregation keyed by url only needs a fixed-size
+    state per url: its current version and a version count, however often
+    the url is re-crawled. Each micro-batch writes the urls it changed, and
+    readers keep each url's newest row.
     """
-    recs = _filtered_tokens(stream.where(F.col("url").isNotNull()))
+    recs = _filtered_tokens(dedup_deliveries(stream).where(F.col("url").isNotNull()))
     recs = recs.withColumn("n_terms", F.size(F.filter("filtered_tokens", lambda t: F.length(t) > 1)))
     agg = recs.groupBy("url").agg(
         F.max_by(F.struct("doc_key", "crawled_at", "n_terms"),
                  F.struct("crawled_at", "ingested_at", "doc_key")).alias("cur"),
-        F.collect_set("doc_key").alias("keys"))
+        F.count(F.lit(1)).alias("n_versions"))
     rows = agg.select("url", F.col("cur.doc_key").alias("doc_key"), F.col("cur.crawled_at").alias("crawled_at"),
                       F.col("cur.n_terms").cast("bigint").alias("n_terms"),
-                      F.size("keys").cast("bigint").alias("n_versions"))
+                      F.col("n_versions").cast("bigint").alias("n_versions"))
     q = rows.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir, lambda b, i: {"pages": b}))
     run_available(q, checkpoint_dir)
 
