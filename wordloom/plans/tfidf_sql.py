@@ -6,7 +6,8 @@ by :func:`wordloom.plans.sql_parts.murmur_bucket`.
 
 from __future__ import annotations
 
-from .sql_parts import FILTERED_DOCS, murmur_bucket
+from ..functions.text import ASCII_LETTERS
+from .sql_parts import DOCS, FILTERED_DOCS, WORD_PUNCT, murmur_bucket, tokens
 
 WIDTH = 20000
 FIT_CUTOFF = "2026-02-01 00:00:00"
@@ -68,3 +69,18 @@ TOP_TFIDF_TERMS_SQL = (
     "s AS (SELECT doc_key, term, k * ln((n.n + 1) / (df + 1)) AS score FROM c JOIN d USING (term), n), "
     "r AS (SELECT doc_key, term, score, row_number() OVER (PARTITION BY doc_key ORDER BY score DESC, term) AS rank "
     "FROM s) SELECT doc_key, CAST(rank AS INTEGER) AS rank, term, score FROM r WHERE rank <= 10")
+
+COUNT_VECTORS_SQL = (
+    f"WITH {DOCS}, t AS (SELECT doc_key, crawled_at, {tokens('text', WORD_PUNCT)} AS toks FROM docs), "
+    f"vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_idx FROM "
+    f"(SELECT DISTINCT unnest(toks) AS term FROM t WHERE crawled_at < TIMESTAMP '{FIT_CUTOFF}')), "
+    "occ AS (SELECT doc_key, unnest(toks) AS term FROM t) "
+    "SELECT doc_key, CAST(term_idx AS BIGINT) AS term_idx, CAST(count(*) AS BIGINT) AS tf "
+    "FROM occ JOIN vocab USING (term) GROUP BY doc_key, term_idx")
+
+CUSTOM_TOKENIZER_COUNTS_SQL = (
+    f"WITH {DOCS}, occ AS (SELECT doc_key, unnest({tokens('text', ASCII_LETTERS, lowercase=False)}) AS term "
+    "FROM docs), vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_idx "
+    "FROM (SELECT DISTINCT term FROM occ)) "
+    "SELECT doc_key, CAST(term_idx AS BIGINT) AS term_idx, CAST(count(*) AS BIGINT) AS tf "
+    "FROM occ JOIN vocab USING (term) GROUP BY doc_key, term_idx")
