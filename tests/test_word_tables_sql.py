@@ -25,3 +25,14 @@ def test_job_matches_sql(spark, data_root, folder, job, query):
     tables = f"{data_root}/{folder}"
     ok, msg = compare(job(spark, tables), tables, query)
     assert ok, msg
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_group_pairs_and_json_round_trip(spark, data_root, folder):
+    from wordloom.plans import quality, quality_sql
+
+    tables = f"{data_root}/{folder}"
+    for job, query in [(embeddings.group_pair_similarity, embeddings_sql.GROUP_PAIR_SIMILARITY_SQL),
+                       (quality.read_json_corpus, quality_sql.READ_JSON_CORPUS_SQL)]:
+        ok, msg = compare(job(spark, tables), tables, query)
+        assert ok, (job.__name__, msg)

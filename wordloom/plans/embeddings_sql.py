@@ -36,3 +36,13 @@ UNKNOWN_QUESTION_WORDS_SQL = (
     "bad AS (SELECT DISTINCT source, qid, word FROM q WHERE word IS NOT NULL "
     "AND word NOT IN (SELECT word FROM chk WHERE valid)) "
     "SELECT source, word, CAST(count(*) AS BIGINT) AS n_questions FROM bad GROUP BY source, word")
+
+_UNITS = (f"{CHECKED}, units AS (SELECT word, list_transform(vector, lambda x: CAST(x AS DOUBLE) / {NORM}) "
+          "AS unit FROM chk WHERE valid)")
+
+GROUP_PAIR_SIMILARITY_SQL = (
+    f"WITH {_UNITS}, g AS (SELECT DISTINCT group_id, unnest(words) AS word FROM word_groups), "
+    "k AS (SELECT group_id, word, unit FROM g JOIN units USING (word)) "
+    "SELECT a.group_id, a.word AS word_a, b.word AS word_b, "
+    "list_sum(list_transform(list_zip(a.unit, b.unit), lambda p: p[1] * p[2])) AS score "
+    "FROM k a JOIN k b ON a.group_id = b.group_id AND a.word < b.word")
