@@ -36,3 +36,14 @@ def test_group_pairs_and_json_round_trip(spark, data_root, folder):
                        (quality.read_json_corpus, quality_sql.READ_JSON_CORPUS_SQL)]:
         ok, msg = compare(job(spark, tables), tables, query)
         assert ok, (job.__name__, msg)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dense_matrix_and_document_embeddings(spark, data_root, folder):
+    from wordloom.plans import text_files, text_files_sql
+
+    tables = f"{data_root}/{folder}"
+    for job, query in [(text_files.document_term_matrix, text_files_sql.DOCUMENT_TERM_MATRIX_SQL),
+                       (doc_vectors.document_embeddings, doc_vectors_sql.DOCUMENT_EMBEDDINGS_SQL)]:
+        ok, msg = compare(job(spark, tables), tables, query)
+        assert ok, (job.__name__, msg)

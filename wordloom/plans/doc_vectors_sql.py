@@ -21,3 +21,13 @@ VOCABULARY_COVERAGE_SQL = (
     "CASE WHEN n_tokens > 0 THEN coalesce(n_known, 0) / n_tokens END AS coverage, "
     "CAST(coalesce(n_unknown_distinct, 0) AS BIGINT) AS n_unknown_distinct "
     "FROM per_host LEFT JOIN ts USING (host)")
+
+DOCUMENT_EMBEDDINGS_SQL = (
+    f"WITH {FILTERED_DOCS}, {_UNITS}, occ AS (SELECT doc_key, unnest(ftoks) AS term FROM filt), "
+    "k AS (SELECT doc_key, unit FROM occ JOIN units USING (term)), "
+    "dims AS (SELECT doc_key, unnest(generate_series(1, 100)) AS d, unnest(unit) AS x FROM k), "
+    "m AS (SELECT doc_key, d, avg(x) AS x FROM dims GROUP BY doc_key, d), "
+    "v AS (SELECT doc_key, list(x ORDER BY d) AS vector FROM m GROUP BY doc_key), "
+    "nk AS (SELECT doc_key, count(*) AS n_known FROM k GROUP BY doc_key) "
+    "SELECT doc_key, CAST(len(ftoks) AS BIGINT) AS n_tokens, CAST(coalesce(n_known, 0) AS BIGINT) AS n_known, "
+    "vector FROM filt LEFT JOIN nk USING (doc_key) LEFT JOIN v USING (doc_key)")

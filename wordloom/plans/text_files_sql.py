@@ -39,3 +39,15 @@ FILE_PARAGRAPH_STATISTICS_SQL = (
     "SELECT file_id, CAST(len(ps) AS BIGINT) AS n_paragraphs, "
     f"CAST(len(list_filter(ps, lambda p: len({tokens('p', WORD_PUNCT)}) = 0)) AS BIGINT) AS n_empty_paragraphs, "
     "CAST(len(wp) AS BIGINT) AS n_tokens, CAST(len(list_distinct(wp)) AS BIGINT) AS n_distinct FROM t")
+
+DOCUMENT_TERM_MATRIX_SQL = (
+    f"WITH {_PARAGRAPHS}, p AS (SELECT file_id, pos, {tokens('paragraph', WORD_PUNCT)} AS toks FROM paras "
+    "WHERE pos < 88), vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS i "
+    "FROM (SELECT DISTINCT unnest(toks) AS term FROM p)), "
+    "c AS (SELECT file_id, pos, i, count(*) AS n FROM (SELECT file_id, pos, unnest(toks) AS term FROM p) "
+    "JOIN vocab USING (term) GROUP BY file_id, pos, i), "
+    "grid AS (SELECT file_id, pos, r.range AS i FROM p LEFT JOIN range((SELECT count(*) FROM vocab)) r ON true) "
+    "SELECT g.file_id, g.pos, coalesce(list(CAST(coalesce(c.n, 0) AS BIGINT) ORDER BY g.i) "
+    "FILTER (WHERE g.i IS NOT NULL), []) AS counts "
+    "FROM grid g LEFT JOIN c ON c.file_id = g.file_id AND c.pos = g.pos AND c.i = g.i "
+    "GROUP BY g.file_id, g.pos")
