@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from . import tfidf_sql as _tfidf
 from .embeddings_sql import CHECKED, NORM
 from .sql_parts import FILTERED_DOCS
 
@@ -31,3 +32,16 @@ DOCUMENT_EMBEDDINGS_SQL = (
     "nk AS (SELECT doc_key, count(*) AS n_known FROM k GROUP BY doc_key) "
     "SELECT doc_key, CAST(len(ftoks) AS BIGINT) AS n_tokens, CAST(coalesce(n_known, 0) AS BIGINT) AS n_known, "
     "vector FROM filt LEFT JOIN nk USING (doc_key) LEFT JOIN v USING (doc_key)")
+
+# Every document pair scored: shared buckets give the dot product, the rest
+# score 0, so documents with few overlapping neighbours still get k rows.
+SIMILAR_DOCUMENTS_SQL = (
+    f"WITH {_tfidf.TFIDF_ROWS}, w AS (SELECT doc_key, bucket, tfidf FROM rows WHERE tfidf <> 0), "
+    "nrm AS (SELECT doc_key, sqrt(sum(tfidf * tfidf)) AS n FROM w GROUP BY doc_key), "
+    "dotp AS (SELECT a.doc_key AS d1, b.doc_key AS d2, sum(a.tfidf * b.tfidf) AS s FROM w a JOIN w b "
+    "ON a.bucket = b.bucket AND a.doc_key <> b.doc_key GROUP BY 1, 2), "
+    "pairs AS (SELECT x.doc_key AS d1, y.doc_key AS d2, x.n AS n1, y.n AS n2 FROM nrm x JOIN nrm y "
+    "ON x.doc_key <> y.doc_key), "
+    "sc AS (SELECT d1, d2, coalesce(s, 0) / (n1 * n2) AS score FROM pairs LEFT JOIN dotp USING (d1, d2)), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY d1 ORDER BY score DESC, d2) AS rank FROM sc) "
+    "SELECT d1 AS doc_key, CAST(rank AS INTEGER) AS rank, d2 AS other_key, score FROM r WHERE rank <= 10")

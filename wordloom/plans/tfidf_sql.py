@@ -40,6 +40,9 @@ _APPLY = ("SELECT doc_key, CAST(tf.bucket AS INTEGER) AS bucket, tf * idf AS tfi
 
 TFIDF_FIT_TRANSFORM_SQL = f"WITH {_HASHED}, {_weights('filt')} {_APPLY}"
 
+# The fitted-and-transformed rows as a CTE ``rows(doc_key, bucket, tfidf)``.
+TFIDF_ROWS = f"{_HASHED}, {_weights('filt')}, rows AS ({_APPLY})"
+
 APPLY_IDF_SQL = (f"WITH {_HASHED}, early AS (SELECT doc_key FROM filt "
                  f"WHERE crawled_at < TIMESTAMP '{FIT_CUTOFF}'), {_weights('early')} {_APPLY}")
 
