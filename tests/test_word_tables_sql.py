@@ -47,3 +47,12 @@ def test_dense_matrix_and_document_embeddings(spark, data_root, folder):
                        (doc_vectors.document_embeddings, doc_vectors_sql.DOCUMENT_EMBEDDINGS_SQL)]:
         ok, msg = compare(job(spark, tables), tables, query)
         assert ok, (job.__name__, msg)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vector_table_and_sampling(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    for job, query in [(tfidf.tfidf_document_vectors, tfidf_sql.TFIDF_DOCUMENT_VECTORS_SQL),
+                       (embeddings.sample_words, embeddings_sql.SAMPLE_WORDS_SQL)]:
+        ok, msg = compare(job(spark, tables), tables, query)
+        assert ok, (job.__name__, msg)

@@ -112,3 +112,11 @@ ALL_WORDS_NEIGHBOURS_SQL = (
     "FROM units a JOIN units b ON a.word <> b.word), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY score DESC, neighbour) AS rank FROM s) "
     "SELECT word, CAST(rank AS INTEGER) AS rank, neighbour, score FROM r WHERE rank <= 10")
+
+SAMPLE_WORDS_SQL = (
+    f"WITH {CHECKED}, nw AS (SELECT word, row_number() OVER (ORDER BY word) - 1 AS idx FROM chk WHERE valid), "
+    "dr AS (SELECT set_id, unnest(generate_series(0, sample_size - 1)) AS draw FROM projection_sets "
+    "WHERE words IS NULL AND sample_size > 0), "
+    "h AS (SELECT set_id, draw, CAST('0x' || substr(md5(CAST(set_id AS VARCHAR) || ':' || CAST(draw AS VARCHAR)), "
+    "1, 8) AS BIGINT) AS hv FROM dr) "
+    "SELECT set_id, CAST(draw AS INTEGER) AS draw, word FROM h JOIN nw ON nw.idx = h.hv % (SELECT count(*) FROM nw)")

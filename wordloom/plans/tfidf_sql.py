@@ -87,3 +87,11 @@ CUSTOM_TOKENIZER_COUNTS_SQL = (
     "FROM (SELECT DISTINCT term FROM occ)) "
     "SELECT doc_key, CAST(term_idx AS BIGINT) AS term_idx, CAST(count(*) AS BIGINT) AS tf "
     "FROM occ JOIN vocab USING (term) GROUP BY doc_key, term_idx")
+
+TFIDF_DOCUMENT_VECTORS_SQL = (
+    f"WITH {TFIDF_ROWS}, v AS (SELECT doc_key, list(CAST(bucket AS INTEGER) ORDER BY bucket) AS idx, "
+    "list(tfidf ORDER BY bucket) AS val FROM rows GROUP BY doc_key) "
+    "SELECT f.doc_key, d.text, f.toks AS tokens, f.ftoks AS filtered_tokens, "
+    f"CAST({WIDTH} AS INTEGER) AS num_features, coalesce(v.idx, CAST([] AS INTEGER[])) AS indices, "
+    'coalesce(v.val, CAST([] AS DOUBLE[])) AS "values" '
+    "FROM filt f JOIN docs d USING (doc_key) LEFT JOIN v USING (doc_key)")
