@@ -18,6 +18,7 @@ CASES = [
     (tfidf.hash_collision_check, sql.HASH_COLLISION_CHECK_SQL),
     (tfidf.bucket_term_listing, sql.BUCKET_TERM_LISTING_SQL),
     (tfidf.top_tfidf_terms, sql.TOP_TFIDF_TERMS_SQL),
+    (tfidf.write_feature_report, sql.FEATURE_REPORT_SQL),
 ]
 
 

@@ -95,3 +95,13 @@ TFIDF_DOCUMENT_VECTORS_SQL = (
     f"CAST({WIDTH} AS INTEGER) AS num_features, coalesce(v.idx, CAST([] AS INTEGER[])) AS indices, "
     'coalesce(v.val, CAST([] AS DOUBLE[])) AS "values" '
     "FROM filt f JOIN docs d USING (doc_key) LEFT JOIN v USING (doc_key)")
+
+FEATURE_REPORT_SQL = (
+    f"WITH {TFIDF_ROWS}, first AS (SELECT doc_key, text FROM docs ORDER BY doc_key LIMIT 20), "
+    "v AS (SELECT doc_key, list(bucket ORDER BY bucket) AS b, list(tfidf ORDER BY bucket) AS t FROM rows "
+    "WHERE doc_key IN (SELECT doc_key FROM first) GROUP BY doc_key) "
+    "SELECT CAST(row_number() OVER (ORDER BY doc_key) AS INTEGER) AS record_no, doc_key, "
+    "substring(coalesce(text, ''), 1, 100) || '...' AS preview, "
+    f"'({WIDTH},[' || array_to_string(coalesce(b, []), ',') || '],[' || "
+    "array_to_string(list_transform(coalesce(t, []), lambda x: printf('%.6f', x)), ',') || '])' AS vector_text "
+    "FROM first LEFT JOIN v USING (doc_key)")
