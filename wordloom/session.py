@@ -13,15 +13,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "wordloom",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "wordloom",
                   extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect (UTC, AQE with skew-join
-    splitting, Arrow transfer, RocksDB streaming state, no UI)."""
+    splitting, Arrow transfer, RocksDB streaming state, no UI).
+
+    ``master`` and ``shuffle_partitions`` are left to the launcher and the
+    cluster's defaults unless given; adaptive execution coalesces small
+    shuffle partitions and splits skewed ones at run time.
+    """
+    b = SparkSession.builder.appName(app_name)
+    if master:
+        b = b.master(master)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     b = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        b.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
