@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from wordloom.plans import crawl_text_sql, quality
+from wordloom.plans import crawl_text_sql, quality, sql_parts
 
 from .oracle import duckdb_rows
 
@@ -31,3 +31,50 @@ def test_approx_vocabulary_size_within_few_percent(spark, sf001):
     _, rows = duckdb_rows(sf001, crawl_text_sql.VOCABULARY_SIZE_SQL)
     est = quality.approx_vocabulary_size(spark, sf001).collect()[0][0]
     assert abs(est - rows[0][0]) <= 0.05 * rows[0][0]
+
+
+HOST_DISTINCT_SQL = (
+    f"WITH {sql_parts.EXPLODED_TERMS} SELECT host, count(DISTINCT term) AS n FROM terms "
+    "WHERE host IS NOT NULL GROUP BY host")
+HOST_TOKEN_COUNTS_SQL = (
+    f"WITH {sql_parts.DOCS} SELECT host, len({sql_parts.tokens('text', sql_parts.NON_DELIM)}) AS n "
+    "FROM docs WHERE host IS NOT NULL")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_host_distinct_terms_within_five_percent(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    _, rows = duckdb_rows(tables, HOST_DISTINCT_SQL)
+    exact = dict(rows)
+    got = {r.host: r.distinct_terms_estimate for r in quality.approx_host_distinct_terms(spark, tables).collect()}
+    _, hosts = duckdb_rows(tables, f"WITH {sql_parts.DOCS} SELECT DISTINCT host FROM docs WHERE host IS NOT NULL")
+    assert set(got) == {h for (h,) in hosts}
+    for h, est in got.items():
+        assert abs(est - exact.get(h, 0)) <= 0.05 * exact.get(h, 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_token_count_quantiles_rank_error(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    _, rows = duckdb_rows(tables, HOST_TOKEN_COUNTS_SQL)
+    per_host = {}
+    for h, n in rows:
+        per_host.setdefault(h, []).append(n)
+    got = {r.host: r for r in quality.approx_token_count_quantiles(spark, tables).collect()}
+    assert set(got) == set(per_host)
+    for h, values in per_host.items():
+        values.sort()
+        n = len(values)
+        for p, v in ((0.5, got[h].p50), (0.9, got[h].p90), (0.99, got[h].p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_run_metrics_record(spark, sf001, work_dir):
+    from wordloom.plans import tfidf
+
+    got = tfidf.write_run_metrics(spark, sf001, f"{work_dir}/m").select(
+        "n_docs", "vocab_size", "num_features", "collisions_expected").collect()
+    _, docs = duckdb_rows(sf001, "SELECT count(DISTINCT doc_key) FROM crawl_records")
+    _, vocab = duckdb_rows(sf001, crawl_text_sql.VOCABULARY_SIZE_SQL)
+    assert [tuple(r) for r in got] == [(docs[0][0], vocab[0][0], 20000, 20000 < vocab[0][0])]

@@ -61,3 +61,25 @@ def test_pca_jobs_match_numpy(spark, data_root, folder):
     assert set(rat) == set(ratios)
     for k, (r1, r2) in ratios.items():
         assert abs(rat[k][0] - r1) < 1e-9 and abs(rat[k][1] - r2) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_project_all_words_with_first_list_fit(spark, data_root, work_dir, folder):
+    tables = f"{data_root}/{folder}"
+    raw = _raw(tables)
+    coords, _ = _expected(tables)
+    got = {r.word: (r.pc1, r.pc2) for r in embeddings.pca_project_all_words(spark, tables, f"{work_dir}/m").collect()}
+    if not coords:
+        assert got == {}
+        return
+    first = min(s for s, _ in coords)
+    words = [coords[k][0] for k in sorted(k for k in coords if k[0] == first)]
+    x = np.vstack([raw[w] for w in words])
+    mean = x.mean(axis=0)
+    c = x - mean
+    w, v = np.linalg.eigh(c.T @ c)
+    order = np.argsort(w)[::-1]
+    a1, a2 = _signed(v[:, order[0]]), _signed(v[:, order[1]])
+    assert set(got) == set(raw)
+    for word, vec in raw.items():
+        assert abs(got[word][0] - (vec - mean) @ a1) < 1e-6 and abs(got[word][1] - (vec - mean) @ a2) < 1e-6
