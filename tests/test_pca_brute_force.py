@@ -83,3 +83,45 @@ def test_project_all_words_with_first_list_fit(spark, data_root, work_dir, folde
     assert set(got) == set(raw)
     for word, vec in raw.items():
         assert abs(got[word][0] - (vec - mean) @ a1) < 1e-6 and abs(got[word][1] - (vec - mean) @ a2) < 1e-6
+
+
+def _fit(rows):
+    x = np.vstack(rows)
+    c = x - x.mean(axis=0)
+    w, v = np.linalg.eigh(c.T @ c)
+    order = np.argsort(w)[::-1]
+    return c @ _signed(v[:, order[0]]), c @ _signed(v[:, order[1]])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_project_word_sets_all_request_kinds(spark, data_root, work_dir, folder):
+    from wordloom.plans import embeddings_sql
+
+    from .oracle import duckdb_rows
+
+    tables = f"{data_root}/{folder}"
+    raw = _raw(tables)
+    coords, _ = _expected(tables)
+    want = dict(coords)
+    _, draws = duckdb_rows(tables, embeddings_sql.SAMPLE_WORDS_SQL)
+    by_set = {}
+    for set_id, draw, word in draws:
+        by_set.setdefault(set_id, []).append((draw, word))
+    everything = sorted(raw, key=lambda w: w.encode("utf-8"))
+    for r in pq.read_table(f"{tables}/projection_sets.parquet").to_pylist():
+        if r["words"] is not None:
+            continue
+        if (r["sample_size"] or 0) > 0:
+            chosen = [w for _, w in sorted(by_set.get(r["set_id"], []))]
+        else:
+            chosen = everything
+        if len(chosen) < 3:
+            continue
+        p1, p2 = _fit([raw[w] for w in chosen])
+        for pos, w in enumerate(chosen):
+            want[(r["set_id"], pos)] = (w, float(p1[pos]), float(p2[pos]))
+    got = {(r.set_id, r.pos): (r.word, r.pc1, r.pc2)
+           for r in embeddings.project_word_sets(spark, tables, f"{work_dir}/p").collect()}
+    assert set(got) == set(want)
+    for key, (w, p1, p2) in want.items():
+        assert got[key][0] == w and abs(got[key][1] - p1) < 1e-6 and abs(got[key][2] - p2) < 1e-6
