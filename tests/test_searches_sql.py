@@ -16,6 +16,7 @@ CASES = [
     (embeddings.analogy, sql.ANALOGY_SQL),
     (embeddings.odd_one_out, sql.ODD_ONE_OUT_SQL),
     (embeddings.all_words_nearest_neighbours, sql.ALL_WORDS_NEIGHBOURS_SQL),
+    (embeddings.embedding_question_answers, sql.QUESTION_ANSWERS_SQL),
 ]
 
 

@@ -120,3 +120,8 @@ SAMPLE_WORDS_SQL = (
     "h AS (SELECT set_id, draw, CAST('0x' || substr(md5(CAST(set_id AS VARCHAR) || ':' || CAST(draw AS VARCHAR)), "
     "1, 8) AS BIGINT) AS hv FROM dr) "
     "SELECT set_id, CAST(draw AS INTEGER) AS draw, word FROM h JOIN nw ON nw.idx = h.hv % (SELECT count(*) FROM nw)")
+
+QUESTION_ANSWERS_SQL = (
+    f"SELECT 'neighbour' AS kind, query_id AS question_id, rank, word, score FROM ({MOST_SIMILAR_COMBINED_SQL}) "
+    f"UNION ALL SELECT 'analogy', triple_id, CAST(1 AS INTEGER), answer, score FROM ({ANALOGY_SQL}) "
+    f"UNION ALL SELECT 'odd_one_out', group_id, CAST(1 AS INTEGER), answer, score FROM ({ODD_ONE_OUT_SQL})")
