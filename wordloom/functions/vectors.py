@@ -68,10 +68,3 @@ def unit(v: Column | str) -> Column:
     """``v / |v|``; null when the length is zero."""
     n = norm(v)
     return F.when(n > 0, divide(v, n))
-
-
-def signed_sum(items: Column | str, dim: int, vec_field: str = "unit", sign_field: str = "sign") -> Column:
-    """Sum of ``sign * vec`` over an array of structs, as one vector."""
-    zero = F.array_repeat(F.lit(0.0), dim)
-    return F.aggregate(_col(items), zero,
-                       lambda acc, s: F.zip_with(acc, s[vec_field], lambda a, b: a + s[sign_field] * b))

@@ -12,6 +12,8 @@ words, or with ``|q| = 0`` is left out.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,12 +83,15 @@ def signed_questions(entries: DataFrame, units: DataFrame, qkey: str = "qid") ->
     entries are few, so they are gathered per question.
     """
     joined = entries.join(units, "word", "left")
+    # An unknown word spoils its question anyway; it adds a zero vector, as
+    # the vector sum accepts no nulls.
+    signed = array_to_vector(F.when(F.col("unit").isNotNull(), vx.scale("unit", F.col("sign").cast("double")))
+                             .otherwise(F.array_repeat(F.lit(0.0), emb.DIM)))
     g = joined.groupBy(qkey).agg(
         F.count_if(F.col("unit").isNull()).alias("_bad"),
         F.collect_set("word").alias("exclude"),
-        F.collect_list(F.struct(F.col("sign").cast("double").alias("sign"), "unit")).alias("_items"))
-    dim = emb.DIM
-    q = g.withColumn("_q", F.when(F.col("_bad") == 0, vx.signed_sum("_items", dim)))
+        Summarizer.sum(signed).alias("_s"))
+    q = g.withColumn("_q", F.when(F.col("_bad") == 0, vector_to_array("_s")))
     n = vx.norm("_q")
     status = (F.when(F.col("_bad") > 0, F.lit("unknown_word"))
               .when(n == 0, F.lit("zero_vector")).otherwise(F.lit("ok")))
@@ -181,11 +186,10 @@ def analogy(spark: SparkSession, base_dir: str) -> DataFrame:
 def _odd_one_out(units: DataFrame, groups: DataFrame) -> DataFrame:
     known = (groups.select("group_id", F.explode("words").alias("word"))
              .join(units, "word", "inner"))
-    dim = emb.DIM
-    centre = (known.groupBy("group_id")
-              .agg(F.collect_list(F.struct(F.lit(1.0).alias("sign"), "unit")).alias("_items"),
-                   F.count(F.lit(1)).alias("_n"))
-              .select("group_id", vx.signed_sum("_items", dim).alias("_c")))
+    # A vector sum per group, combined on the map side: no group's vectors
+    # are gathered in one place.
+    centre = (known.groupBy("group_id").agg(Summarizer.sum(array_to_vector("unit")).alias("_s"))
+              .select("group_id", vector_to_array("_s").alias("_c")))
     centre = centre.withColumn("_cn", vx.norm("_c")).where(F.col("_cn") > 0)
     scored = known.join(centre, "group_id").select(
         "group_id", "word", (vx.dot("unit", "_c") / F.col("_cn")).alias("score"))
