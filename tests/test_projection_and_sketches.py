@@ -70,3 +70,17 @@ def test_heavy_hitters_over_token_arrays(spark):
     df = spark.createDataFrame([(d,) for d in docs], "toks array<string>").repartition(3)
     est = {r.toks: r.est_count for r in heavy_hitters(df, "toks", m=10).collect()}
     assert est == {"a": 3, "b": 6, "c": 1}
+
+
+def test_pca_with_many_groups_per_task(spark, monkeypatch):
+    from wordloom.operators import projection
+
+    monkeypatch.setattr(projection, "MAX_OPEN_GROUPS", 2)
+    rng = np.random.default_rng(8)
+    groups = {f"g{i}": rng.normal(size=(5, 4)) for i in range(9)}
+    rows = [(g, i, x[i].tolist()) for g, x in groups.items() for i in range(len(x))]
+    df = spark.createDataFrame(rows, "g string, i int, vec array<double>").coalesce(1)
+    fitted = {r.g: r for r in fit_pca(df, "g", "vec", dim=4).collect()}
+    for g, x in groups.items():
+        c = x - x.mean(axis=0)
+        assert np.isclose(fitted[g].trace, np.trace(c.T @ c), rtol=1e-9)

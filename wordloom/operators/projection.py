@@ -33,7 +33,15 @@ def group_means(rows: DataFrame, key: str, vec: str = "vec") -> DataFrame:
     return agg.select(key, "n", vector_to_array("_m").alias("mean"))
 
 
+# Groups whose partial scatter matrices one task holds at a time; more are
+# emitted early, since partial sums are added up per group afterwards anyway.
+MAX_OPEN_GROUPS = 256
+
+
 def _partial_scatter(key: str, dim: int):
+    def emit(acc):
+        return pd.DataFrame({key: list(acc.keys()), "scatter": [m.reshape(-1) for m in acc.values()]})
+
     def fn(batches):
         acc: dict = {}
         for pdf in batches:
@@ -43,9 +51,11 @@ def _partial_scatter(key: str, dim: int):
                 x = np.stack(g["centred"].to_numpy()).astype(np.float64)
                 s = x.T @ x
                 acc[k] = acc[k] + s if k in acc else s
+            if len(acc) > MAX_OPEN_GROUPS:
+                yield emit(acc)
+                acc = {}
         if acc:
-            yield pd.DataFrame({key: list(acc.keys()),
-                                "scatter": [m.reshape(-1) for m in acc.values()]})
+            yield emit(acc)
     return fn
 
 
