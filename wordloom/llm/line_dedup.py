@@ -35,7 +35,7 @@ BANDS = 4
 
 def line_words(line: Column) -> Column:
     """The lower-cased words of a line, separated by ASCII white space."""
-    return F.filter(F.split(F.lower(line), r"[ \t\x0B\f\r]+"), lambda w: w != "")
+    return F.filter(F.split(F.translate(F.lower(line), "\t\x0b\f\r", "    "), " "), lambda w: w != "")
 
 
 def line_tokens(line: Column) -> Column:
@@ -55,7 +55,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(_doc_key(docs).alias("doc"), F.posexplode(F.split("text", "\n")).alias("number", "line")).where(
         F.col("line").rlike(r"[^ \t\x0B\f\r]"))
     return lines.select(F.struct("doc", "number").alias("place"), "line",
-                        F.xxhash64(F.concat_ws(" ", line_words(F.col("line")))).alias("line_id"))
+                        F.xxhash64(F.lower("line")).alias("line_id"))
 
 
 def frequent_tokens(lines: DataFrame) -> list[list[int]]:
@@ -68,14 +68,15 @@ def frequent_tokens(lines: DataFrame) -> list[list[int]]:
 
 
 def _ordered(tokens: Column, bands: list[list[int]]) -> Column:
-    """The tokens in their global order: by band, then by hash."""
+    """The tokens in their global order: the band takes the place of the hash's highest bits."""
     def ranked(token: Column) -> Column:
         band = F.lit(0)
         for i, members in enumerate(bands, 1):
             band = F.when(token.isin(members), i).otherwise(band)
-        return F.struct(band.alias("band"), token.alias("token"))
+        low = F.shiftrightunsigned(F.shiftleft(token, 4), 4)
+        return low if not bands else low.bitwiseOR(F.shiftleft(band.cast("long"), 60))
 
-    return F.array_sort(F.transform(tokens, ranked))["token"]
+    return F.sort_array(F.transform(tokens, ranked))
 
 
 def prefix_tokens(lines: DataFrame, bands: list[list[int]], threshold: float = THRESHOLD) -> DataFrame:
@@ -104,34 +105,51 @@ def candidate_pairs(prefixes: DataFrame, threshold: float = THRESHOLD) -> DataFr
         F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct()
 
 
-def matching_lines(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``a, b``: every pair of distinct lines whose similarity is at least ``threshold``."""
+def _matching(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame:
+    """The ``later`` lines of those pairs whose similarity is at least ``threshold``."""
+    sides = (pairs.select("later", "earlier").join(tokens.toDF("later", "a"), "later")
+             .join(tokens.toDF("earlier", "b"), "earlier"))
+    common = F.size(F.array_intersect("a", "b"))
+    return sides.where(common >= threshold * (F.size("a") + F.size("b") - common) - 1e-9).select("later").distinct()
+
+
+def near_repeats(lines: DataFrame, first: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``line_id`` of every line that matches another line whose ``first`` place is earlier.
+
+    Most lines match the earliest candidate they have. Only those that do not are compared
+    with all their others.
+    """
     spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "line-pairs")
-    candidate_pairs(prefix_tokens(lines, frequent_tokens(lines), threshold), threshold).write.parquet(path)
-    pairs = spark.read.parquet(path)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = lines.select("line_id", "line").join(wanted.hint("shuffle_hash"), "line_id").groupBy("line_id").agg(
-        F.min("line").alias("line")).select("line_id", line_tokens(F.col("line")).alias("tokens"))
-    sides = pairs.join(texts.toDF("a", "tokens_a"), "a").join(texts.toDF("b", "tokens_b"), "b")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similarity = common / (F.size("tokens_a") + F.size("tokens_b") - common)
-    return sides.where(similarity >= threshold).select("a", "b")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    found = candidate_pairs(prefix_tokens(lines, frequent_tokens(lines), threshold), threshold)
+    placed = found.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
+    a_first = F.col("first_a") < F.col("first_b")
+    pairs = written(placed.select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"),
+                                  F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"),
+                                  F.least("first_a", "first_b").alias("at")), "candidates")
+    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")).distinct()
+    tokens = written(lines.select("line_id", "line").join(wanted.hint("shuffle_hash"), "line_id", "left_semi")
+                     .dropDuplicates(["line_id"]).select("line_id", line_tokens(F.col("line")).alias("tokens")), "tokens")
+    earliest = pairs.groupBy("later").agg(F.min_by("earlier", "at").alias("earlier"))
+    matched = written(_matching(earliest, tokens, threshold), "matched")
+    others = _matching(pairs.join(matched, "later", "left_anti"), tokens, threshold)
+    return matched.union(others).toDF("line_id")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc``, the ``numbers`` of its lines that match an earlier line, and its count of ``matches``."""
+    """``doc`` and the ``numbers`` of its lines that match an earlier line."""
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
     lines = document_lines(docs)
-    pairs = matching_lines(lines, threshold)
-    both = pairs.union(pairs.select("b", "a")).toDF("line_id", "other")
-    first = lines.groupBy("line_id").agg(F.min("place").alias("first"))
-    others = (both.join(first.withColumnRenamed("line_id", "other"), "other")
-              .groupBy("line_id").agg(F.min("first").alias("other_first"), F.count("*").alias("matches")))
-    earliest = first.join(others, "line_id", "left").select(
-        "line_id", F.least("first", F.coalesce("other_first", "first")).alias("earliest"),
-        F.coalesce("matches", F.lit(0)).alias("matches"))
-    later = lines.select("place", "line_id").join(earliest, "line_id").where("earliest < place")
-    return later.groupBy("place.doc").agg(F.collect_set("place.number").alias("numbers"),
-                                          F.sum("matches").alias("matches"))
+    lines.groupBy("line_id").agg(F.min("place").alias("first")).write.parquet(path)
+    first = spark.read.parquet(path)
+    near = near_repeats(lines, first, threshold).withColumn("near", F.lit(True))
+    known = first.join(near, "line_id", "left")
+    later = lines.select("place", "line_id").join(known, "line_id").where("near or first < place")
+    return later.groupBy("place.doc").agg(F.collect_set("place.number").alias("numbers"))
 
 
 def _doc_key(docs: DataFrame) -> Column:
@@ -140,7 +158,7 @@ def _doc_key(docs: DataFrame) -> Column:
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs``, all rows and columns, with ``text`` cut down to its first-seen lines."""
-    repeated = repeated_lines(docs.select("doc_id", "text"), threshold).select("doc", "numbers")
+    repeated = repeated_lines(docs.select("doc_id", "text"), threshold)
     joined = docs.select(F.struct("*").alias("row"), _doc_key(docs).alias("doc")).join(repeated, "doc", "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("numbers", i))
     text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
@@ -154,5 +172,4 @@ def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                           _doc_key(docs).alias("doc"))
     return counted.join(repeated_lines(docs), "doc", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("numbers"), F.lit(0)).cast("long").alias("n_removed"),
-        F.array_sort(F.coalesce("numbers", F.array().cast("array<int>"))).alias("removed_lines"),
-        F.coalesce("matches", F.lit(0)).alias("n_matches"))
+        F.array_sort(F.coalesce("numbers", F.array().cast("array<int>"))).alias("removed_lines"))

@@ -49,7 +49,7 @@ def deal_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """``bucket`` with the packed hashes of its windows and, for each, the document's ``doc_id``."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [window_hashes(space_words(t.as_py()), size) for t in batch["text"]]
+            found = [np.unique(window_hashes(space_words(t.as_py()), size)) for t in batch["text"]]
             owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found])
             hashes = np.concatenate([*found, np.zeros(0, np.uint64)])
             bucket = ((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
@@ -82,21 +82,41 @@ def _later_windows(table: pa.Table) -> pa.Table:
     new = np.diff(hashes, prepend=~hashes[:1]) != 0
     first = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
     later = docs > first
-    hashes, docs = hashes[later], docs[later]
+    return _packed_by_shard(hashes[later], docs[later], table["shards"][0].as_py())
+
+
+def _packed_by_shard(hashes: np.ndarray, docs: np.ndarray, shards: int) -> pa.Table:
+    """One row per shard of documents instead of one per document."""
+    shard = docs.view(np.uint64) * _FACTOR >> np.uint64(20)
+    shard = (shard % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((docs, shard))
+    hashes, docs, shard = hashes[order], docs[order], shard[order]
+    edges = np.flatnonzero(np.diff(shard, prepend=-1)).tolist()
+    spans = list(zip(edges, [*edges[1:], len(shard)]))
+    return pa.table({"shard": pa.array(shard[edges], pa.int64()),
+                     "docs": pa.array([docs[a:b].tobytes() for a, b in spans], pa.binary()),
+                     "hashes": pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary())})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """The packed windows of one shard as a row per document."""
+    docs = np.frombuffer(b"".join(table["docs"].to_pylist()), "<i8")
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), "<i8")
     order = np.argsort(docs, kind="stable")
-    hashes, docs = hashes[order], docs[order]
+    docs, hashes = docs[order], hashes[order]
     edges = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1))
     offsets = pa.array(np.append(edges, len(docs)), pa.int32())
     return pa.table({"doc_id": pa.array(docs[edges], pa.int64()),
-                     "repeated": pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))})
+                     "repeated": pa.ListArray.from_arrays(offsets, pa.array(hashes))})
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``doc_id, repeated``: the hashes of a document's windows that a smaller one holds too."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = deal_windows(docs, size, n_bytes // BUCKET_BYTES + 1)
-    later = dealt.groupBy("bucket").applyInArrow(_later_windows, "doc_id long, repeated array<long>")
-    return later.groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
+    buckets = n_bytes // BUCKET_BYTES + 1
+    dealt = deal_windows(docs, size, buckets).withColumn("shards", F.lit(buckets))
+    later = dealt.groupBy("bucket").applyInArrow(_later_windows, "shard long, docs binary, hashes binary")
+    return later.groupBy("shard").applyInArrow(_by_document, "doc_id long, repeated array<long>")
 
 
 def drop_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
