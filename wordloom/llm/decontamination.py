@@ -77,7 +77,7 @@ def _scanner(windows, out_type: str, answer):
     def scan(texts: pa.Array) -> pa.Array:
         return answer(windows.value, texts)
 
-    return scan
+    return scan.asNondeterministic()  # else a filter on the hits scans every text twice
 
 
 def mark_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10,

@@ -111,7 +111,7 @@ def _verdicts(kind: pa.StructType, rules: CleaningRules):
     def judge(texts: pa.Array) -> pa.Array:
         return pa.array([clean_text(t.as_py(), rules) for t in texts], kind)
 
-    return judge
+    return judge.asNondeterministic()  # else a filter on the verdict judges every text twice
 
 
 def judge_documents(docs: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
