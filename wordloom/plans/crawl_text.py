@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..operators.tokens import token_rows
 from ..session import read_table
+from ..sources.crawl import distinct_documents, read_crawl_records
 from .corpus import crawl_documents, explode_terms, filtered_token_docs
 
 # Stop lists larger than this are applied with a join instead of as a literal.
@@ -79,11 +80,11 @@ def remove_stopwords_text(spark: SparkSession, base_dir: str, set_name: str = "s
 def compare_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, sizes of the white-space and word-punctuation token lists
     and whether the two lists are equal."""
-    docs = crawl_documents(spark, base_dir)
-    t = docs.select("doc_key", tx.whitespace_tokens("text").alias("ws"), tx.word_punct_tokens("text").alias("wp"))
-    return t.select("doc_key", F.size("ws").cast("bigint").alias("n_whitespace"),
-                    F.size("wp").cast("bigint").alias("n_word_punct"),
-                    (F.col("ws") == F.col("wp")).alias("same_tokens"))
+    records = read_crawl_records(spark, base_dir)
+    t = records.select("doc_key", tx.whitespace_tokens("text").alias("ws"), tx.word_punct_tokens("text").alias("wp"))
+    return distinct_documents(t.select(
+        "doc_key", F.size("ws").cast("bigint").alias("n_whitespace"),
+        F.size("wp").cast("bigint").alias("n_word_punct"), (F.col("ws") == F.col("wp")).alias("same_tokens")))
 
 
 def explode_terms_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,16 +100,19 @@ def vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_preview(spark: SparkSession, base_dir: str, n: int = 137) -> DataFrame:
     """The first ``n`` characters (code points) of every document."""
-    return crawl_documents(spark, base_dir).select("doc_key", tx.preview("text", n).alias("preview"))
+    records = read_crawl_records(spark, base_dir)
+    return distinct_documents(records.select("doc_key", tx.preview("text", n).alias("preview")))
 
 
 def limit_corpus(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
     """The ``n`` documents with the smallest ``doc_key``, a repeatable subset.
 
-    Planned as a top-k (each partition keeps its ``n`` smallest), so no global
-    sort of the corpus happens.
+    The keys are chosen first, as a top-k in which each partition keeps its
+    ``n`` smallest; only the texts of those ``n`` documents are moved.
     """
-    return crawl_documents(spark, base_dir).orderBy("doc_key").limit(n).select("doc_key", "text")
+    records = read_crawl_records(spark, base_dir).select("doc_key", "text")
+    keys = records.select("doc_key").distinct().orderBy("doc_key").limit(n)
+    return distinct_documents(records.join(F.broadcast(keys), "doc_key"))
 
 
 def corpus_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,9 +122,10 @@ def corpus_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     the aggregation is combined on the map side, so a host holding a large
     share of the corpus costs no more than any other.
     """
-    docs = crawl_documents(spark, base_dir, ["doc_key", "host", "text"])
-    per_doc = docs.select("host", F.size(tx.delimited_tokens("text")).alias("nt"),
-                          F.length(tx.empty_if_null("text")).alias("nc"))
+    records = read_crawl_records(spark, base_dir)
+    per_doc = distinct_documents(records.select(
+        "doc_key", "host", F.size(tx.delimited_tokens("text")).alias("nt"),
+        F.length(tx.empty_if_null("text")).alias("nc")))
     return (per_doc.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.count_if(F.col("nt") == 0).alias("n_empty"),
@@ -158,10 +163,10 @@ def tokenizer_vocabulary_comparison(spark: SparkSession, base_dir: str) -> DataF
 
 def stopword_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, delimited tokens before and after stop-word removal."""
-    docs = crawl_documents(spark, base_dir)
-    t = docs.select("doc_key", tx.delimited_tokens("text").alias("toks"))
-    t = t.select("doc_key", F.size("toks").cast("bigint").alias("n_tokens"),
-                 F.size(tx.remove_stop_tokens(F.col("toks"))).cast("bigint").alias("n_kept"))
+    t = read_crawl_records(spark, base_dir).select("doc_key", tx.delimited_tokens("text").alias("toks"))
+    t = distinct_documents(t.select(
+        "doc_key", F.size("toks").cast("bigint").alias("n_tokens"),
+        F.size(tx.remove_stop_tokens(F.col("toks"))).cast("bigint").alias("n_kept")))
     return t.select("doc_key", "n_tokens", "n_kept", (F.col("n_tokens") - F.col("n_kept")).alias("n_removed"),
                     F.when(F.col("n_tokens") > 0, (F.col("n_tokens") - F.col("n_kept")) / F.col("n_tokens"))
                     .alias("share"))

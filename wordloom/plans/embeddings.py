@@ -25,6 +25,10 @@ from ..session import new_work_dir, read_table
 from ..sources import embeddings as emb
 
 DEFAULT_TOPN = 10
+# A sum of unit vectors this short, per vector added, is 0 but for rounding.
+ZERO_NORM = 1e-12
+# Digits that count when scores are compared; later ones are rounding noise.
+SCORE_DIGITS = 12
 
 
 def _units(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,10 +83,12 @@ def signed_questions(entries: DataFrame, units: DataFrame, qkey: str = "qid") ->
     Returns ``(qkey, qvec, exclude, status)``: ``qvec`` is the unit-length
     signed sum (null unless ``status`` is ``'ok'``), ``exclude`` the distinct
     input words. Status is ``'unknown_word'`` when an entry is null or has no
-    usable vector and ``'zero_vector'`` when the sum is 0. Each question's
-    entries are few, so they are gathered per question.
+    usable vector and ``'zero_vector'`` when the sum is 0. The signs of a word
+    are added up first, so words that cancel out leave no rounding residue.
+    Each question's entries are few, so they are gathered per question.
     """
-    joined = entries.join(units, "word", "left")
+    net = entries.groupBy(qkey, "word").agg(F.sum("sign").alias("sign"))
+    joined = net.join(units, "word", "left")
     # An unknown word spoils its question anyway; it adds a zero vector, as
     # the vector sum accepts no nulls.
     signed = array_to_vector(F.when(F.col("unit").isNotNull(), vx.scale("unit", F.col("sign").cast("double")))
@@ -90,11 +96,12 @@ def signed_questions(entries: DataFrame, units: DataFrame, qkey: str = "qid") ->
     g = joined.groupBy(qkey).agg(
         F.count_if(F.col("unit").isNull()).alias("_bad"),
         F.collect_set("word").alias("exclude"),
+        F.sum(F.abs("sign")).alias("_weight"),
         Summarizer.sum(signed).alias("_s"))
     q = g.withColumn("_q", F.when(F.col("_bad") == 0, vector_to_array("_s")))
     n = vx.norm("_q")
     status = (F.when(F.col("_bad") > 0, F.lit("unknown_word"))
-              .when(n == 0, F.lit("zero_vector")).otherwise(F.lit("ok")))
+              .when(n <= ZERO_NORM * F.col("_weight"), F.lit("zero_vector")).otherwise(F.lit("ok")))
     return q.select(qkey, F.when(status == "ok", vx.scale("_q", 1.0 / n)).alias("qvec"), "exclude",
                     status.alias("status"))
 
@@ -165,13 +172,16 @@ def most_similar_combined(spark: SparkSession, base_dir: str) -> DataFrame:
     return _answer_neighbours(spark, base_dir, "all")
 
 
-def _analogy_answers(units: DataFrame, triples: DataFrame) -> DataFrame:
+def _analogy_questions(units: DataFrame, triples: DataFrame) -> DataFrame:
     entries = triples.select("triple_id", F.explode(F.array(
         F.struct(F.col("x1").alias("word"), F.lit(-1).alias("sign")),
         F.struct(F.col("x2").alias("word"), F.lit(1).alias("sign")),
         F.struct(F.col("y1").alias("word"), F.lit(1).alias("sign")))).alias("e")).select("triple_id", "e.*")
-    qs = (signed_questions(entries, units, "triple_id").where(F.col("status") == "ok")
-          .withColumn("k", F.lit(1)))
+    return signed_questions(entries, units, "triple_id")
+
+
+def _analogy_answers(units: DataFrame, triples: DataFrame) -> DataFrame:
+    qs = _analogy_questions(units, triples).where(F.col("status") == "ok").withColumn("k", F.lit(1))
     return top_k_cosine(qs, units.withColumnRenamed("unit", "cvec"), "triple_id", "word")
 
 
@@ -193,7 +203,9 @@ def _odd_one_out(units: DataFrame, groups: DataFrame) -> DataFrame:
     centre = centre.withColumn("_cn", vx.norm("_c")).where(F.col("_cn") > 0)
     scored = known.join(centre, "group_id").select(
         "group_id", "word", (vx.dot("unit", "_c") / F.col("_cn")).alias("score"))
-    best = scored.groupBy("group_id").agg(F.min(F.struct("score", "word")).alias("b"))
+    # The two words of a pair always tie; the smaller word then wins.
+    best = scored.groupBy("group_id").agg(
+        F.min(F.struct(F.round("score", SCORE_DIGITS).alias("rounded"), "word", "score")).alias("b"))
     return best.select("group_id", F.col("b.word").alias("answer"), F.col("b.score").alias("score"))
 
 
@@ -274,7 +286,13 @@ def embedding_question_answers(spark: SparkSession, base_dir: str, out_dir: str
         F.lit("neighbour").alias("kind"), F.col("query_id").alias("question_id"), F.lit("empty_question").alias("reason"))
     bad = nqs.where(F.col("status") != "ok").select(
         F.lit("neighbour").alias("kind"), F.col("query_id").alias("question_id"), F.col("status").alias("reason"))
-    left_out = empty.unionByName(bad)
+    bad_triples = _analogy_questions(units, triples).where(F.col("status") != "ok").select(
+        F.lit("analogy").alias("kind"), F.col("triple_id").alias("question_id"), F.col("status").alias("reason"))
+    answered = odd.select(F.col("question_id").alias("group_id"))
+    bad_groups = groups.join(answered, "group_id", "left_anti").select(
+        F.lit("odd_one_out").alias("kind"), F.col("group_id").alias("question_id"),
+        F.lit("no_usable_word").alias("reason"))
+    left_out = empty.unionByName(bad).unionByName(bad_triples).unionByName(bad_groups)
     left_out.write.mode("errorifexists").parquet(f"{out}/left_out")
     return spark.read.parquet(f"{out}/answers")
 

@@ -20,7 +20,7 @@ from ..functions import text as tx
 from ..operators import hashing as hs
 from ..operators.tokens import token_rows
 from ..operators.vocabulary import CountVectorizer, fit_vocabulary
-from ..session import new_work_dir
+from ..session import new_work_dir, stored
 from ..sources.crawl import read_crawl_records
 from .corpus import crawl_documents, explode_terms, filtered_token_docs
 
@@ -144,7 +144,7 @@ def top_tfidf_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
     from those rows; the join on ``term`` is skew-split by adaptive execution
     for frequent terms; the ranking window is partitioned by document.
     """
-    docs = filtered_token_docs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = stored(filtered_token_docs(spark, base_dir))
     n_docs = docs.count()
     counts = (token_rows(docs, "doc_key", F.col("filtered_tokens"), with_pos=False)
               .groupBy("doc_key", "term").agg(F.count(F.lit(1)).alias("n")))
@@ -236,7 +236,7 @@ def write_feature_report(spark: SparkSession, base_dir: str, out_dir: str | None
                          num_features: int = NUM_FEATURES) -> DataFrame:
     """Write the report of the first ``n`` documents as a text file and return
     its records read back. Weights are fitted on the whole corpus."""
-    docs = crawl_documents(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = stored(crawl_documents(spark, base_dir))
     filtered = docs.select("doc_key", tx.remove_stop_tokens(tx.delimited_tokens("text")).alias("filtered_tokens"))
     model, per_doc = fit_documents_idf(filtered, num_features)
     out = out_dir or new_work_dir(spark, "feature_report")
@@ -276,7 +276,7 @@ def write_run_metrics(spark: SparkSession, base_dir: str, out_dir: str | None =
                       num_features: int = NUM_FEATURES) -> DataFrame:
     """Fit and transform the corpus, timing both, then write the run summary
     as a one-record JSON file and return it read back."""
-    docs = filtered_token_docs(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = stored(filtered_token_docs(spark, base_dir))
     t0 = time.time()
     model, per_doc = fit_documents_idf(docs, num_features)
     model.weights.persist(StorageLevel.MEMORY_AND_DISK).count()
@@ -288,9 +288,17 @@ def write_run_metrics(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = out_dir or new_work_dir(spark, "run_metrics")
     run_metrics(docs, per_doc.count(), round(fit_s, 3), round(transform_s, 3), num_features) \
         .coalesce(1).write.mode("errorifexists").json(out)
+    features.unpersist()
+    model.weights.unpersist()
     return spark.read.schema(METRICS_SCHEMA).json(out)
 
 
+def write_pipeline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The run summary without the durations, which differ from run to run;
+    the written file has them."""
+    return write_run_metrics(spark, base_dir).select("n_docs", "vocab_size", "num_features", "collisions_expected")
+
+
 def count_vectors(spark: SparkSession, base_dir: str, cutoff: str = "2026-02-01 00:00:00") -> DataFrame:
     """Word-punctuation counts of every document against a vocabulary fitted
     on the documents crawled before ``cutoff``; unknown tokens are ignored."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "wordloom",
@@ -63,6 +63,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str = "shared-step") -> DataFrame:
+    """``rows`` written to a fresh work folder and read back.
+
+    For steps that several parts of one job read. Unlike a cached table the copy
+    survives lost executors, and later jobs of the session do not pick it up.
+    """
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a Parquet input table in a folder of tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -2,9 +2,10 @@
 
 A crawl record can be delivered more than once; copies repeat the whole row.
 A *document* is one distinct ``doc_key``. :func:`documents` collapses repeated
-deliveries with a hash aggregate on the key, which Spark pre-aggregates on the
+deliveries with an aggregate on the key, which Spark pre-aggregates on the
 map side, so even a key delivered millions of times shuffles only one row per
-input partition.
+input partition. Text columns make it a sort-based aggregate; jobs that need
+little of a text use :func:`distinct_documents`.
 """
 
 from __future__ import annotations
@@ -60,6 +61,15 @@ def documents(records: DataFrame, columns: list[str] | None = None) -> DataFrame
     return records.select(*cols).dropDuplicates(["doc_key"])
 
 
+def distinct_documents(summaries: DataFrame) -> DataFrame:
+    """One row per ``doc_key`` of rows computed from single records.
+
+    Copies of a record give equal rows, so jobs with small results per document
+    compute them first and shuffle those instead of texts.
+    """
+    return summaries.dropDuplicates(["doc_key"])
+
+
 def write_json_shards(records: DataFrame, out_dir: str) -> None:
     """Write records as gzipped JSON lines, one folder of files per shard value.
 
