@@ -51,9 +51,12 @@ def hashed_terms(text: bytes | None) -> set[int]:
     return {xxh64_intdigest(w) % N_TERMS for w in set(letter_words(text))}
 
 
-@F.arrow_udf("array<bigint>")
-def all_terms(texts: pa.Array) -> pa.Array:
-    return pa.array([list(hashed_terms(t.as_py())) for t in texts], pa.list_(pa.int64()))
+def all_terms(text: Column) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def terms(texts: pa.Array) -> pa.Array:
+        return pa.array([list(hashed_terms(t.as_py())) for t in texts], pa.list_(pa.int64()))
+
+    return terms(text.cast("binary"))
 
 
 def telling_terms(labelled: DataFrame) -> list[int]:
@@ -84,7 +87,7 @@ def feature_vector(terms: list[int]) -> Callable[[Column], Column]:
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit on ``text`` and ``label`` (0 or 1)."""
-    terms = telling_terms(labelled.select("label", all_terms(F.col("text").cast("binary")).alias("terms")))
+    terms = telling_terms(labelled.select("label", all_terms(F.col("text")).alias("terms")))
     rows = labelled.select("label", feature_vector(terms)(F.col("text")).alias("features")).cache()
     try:
         machine = FMClassifier(factorSize=4, regParam=1e-4, stepSize=0.1, maxIter=100, seed=1)
