@@ -10,7 +10,9 @@ line is one token. Two lines match when the Jaccard similarity of their tokens i
   enough tokens follow its *position* in both lines;
 * what is left is verified on all tokens.
 
-Equal lines are compared once. Lines are ordered by ``doc_id`` and then by their place in the
+Equal lines are compared once; lines and word runs are told apart by 64-bit hashes. In a
+large group of near copies most pairs are candidates, so such groups cost more than their
+share. Lines are ordered by ``doc_id`` and then by their place in the
 text, and every line with an earlier match goes, whether or not that match goes as well.
 
 Null texts stay null. Lines without a word never match and stay. Rows that repeat a

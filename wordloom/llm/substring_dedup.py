@@ -10,6 +10,7 @@ documents at once into buckets, as packed arrays, so a window costs little more
 hash to shuffle. A bucket holds all equal windows of its range; the smallest document of
 each is found by sorting. A passage that very many documents share is spread over as many
 buckets as it has windows. The number of buckets follows from the size of the corpus.
+Windows with equal hashes count as equal and are not compared word by word.
 
 Null and empty texts have no words. Rows without ``doc_id`` lose nothing and are no earlier
 document. Rows that repeat a ``doc_id`` do not count as earlier than each other.
