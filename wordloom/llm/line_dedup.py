@@ -2,18 +2,23 @@
 
 A line's tokens are the hashes of its distinct runs of five lower-cased words; a shorter
 line is one token. Two lines match when the Jaccard similarity of their tokens is at least
-``THRESHOLD``. Every pair that matches is found, without comparing all lines:
+``THRESHOLD``. Every line with an earlier match is found, without comparing all lines:
 
 * tokens are put in one global order, the rare ones first. Matching lines then share a
   token in their *prefix*, the first fifth or so of their tokens;
 * a shared prefix token counts only if the lines' *lengths* allow the similarity, and if
   enough tokens follow its *position* in both lines;
+* each line carries 64 parity bits of its tokens. Two lines differ in at least as many
+  tokens as parity bits, which rules out most pairs that are close but not close enough;
 * what is left is verified on all tokens.
 
-Equal lines are compared once; lines and word runs are told apart by 64-bit hashes. In a
-large group of near copies most pairs are candidates, so such groups cost more than their
-share. Lines are ordered by ``doc_id`` and then by their place in the
-text, and every line with an earlier match goes, whether or not that match goes as well.
+Lines that share a prefix token are first compared with the earliest of them only. In a
+group of near copies that settles most lines at a cost that grows with the group and not
+with its square; only lines still without a match are compared with all others.
+
+Equal lines are compared once; lines and word runs are told apart by 64-bit hashes. Lines
+are ordered by ``doc_id`` and then by their place in the text, and every line with an
+earlier match goes, whether or not that match goes as well.
 
 Null texts stay null. Lines without a word never match and stay. Rows that repeat a
 document are the same document and are treated alike. Rows without ``doc_id`` come first.
@@ -23,123 +28,163 @@ which only place them last, cannot change the result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from wordloom.llm.words import space_words
 from wordloom.session import new_work_dir, read_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-#: How many frequent tokens are told apart, in bands of falling count.
+#: How many frequent tokens are told apart.
 FREQUENT_TOKENS = 1000
-BANDS = 4
-
-
-def line_words(line: Column) -> Column:
-    """The lower-cased words of a line, separated by ASCII white space."""
-    return F.filter(F.split(F.translate(F.lower(line), "\t\x0b\f\r", "    "), " "), lambda w: w != "")
-
-
-def line_tokens(line: Column) -> Column:
-    """Hashes of the distinct word runs of a line."""
-    def runs(words: Column) -> Column:
-        last = F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last),
-                           lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE_WORDS))))
-
-    # Bound by a lambda, the words are split once and not once per run.
-    hashes = F.transform(F.array(line_words(line)), lambda w: F.when(F.size(w) > 0, runs(w)))[0]
-    return F.array_distinct(hashes)
+#: Bytes of lines whose tokens a task holds at a time; a longer line is held alone.
+BYTES_AT_ONCE = 4 << 20
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def line_tokens(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of lower-cased lines, repeats included, and the index of each token's line."""
+    words, lengths = [], []
+    for line in lines:
+        found = space_words(line)
+        if found:
+            found += [b""] * (SHINGLE_WORDS - len(found))
+        words += found
+        lengths.append(len(found))
+    n = max(0, len(words) - SHINGLE_WORDS + 1)
+    single = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    owner = np.repeat(np.arange(len(lines)), lengths)
+    hashes = np.zeros(n, np.uint64)
+    for i in range(SHINGLE_WORDS):
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * _FACTOR + single[i:i + n]
+    whole = owner[:n] == owner[len(owner) - n:]
+    return hashes[whole].view(np.int64), owner[:n][whole]
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The distinct lines of ``batch``, a bounded number of bytes at a time."""
+    batch = batch.take(pa.array(np.sort(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])))
+    ends = np.cumsum([len(line.as_buffer()) for line in batch["line"]])
+    edges = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE, prepend=-1)).tolist()
+    for a, b in zip(edges, [*edges[1:], len(batch)]):
+        yield batch.slice(a, b - a)
+
+
+def _per_part(work: Callable[[pa.RecordBatch], dict]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch):
+                yield pa.RecordBatch.from_pydict(work(part))
+    return run
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """``place`` (document and line number), ``line`` and ``line_id`` of every line with a word."""
-    lines = docs.select(_doc_key(docs).alias("doc"), F.posexplode(F.split("text", "\n")).alias("number", "line")).where(
-        F.col("line").rlike(r"[^ \t\x0B\f\r]"))
-    return lines.select(F.struct("doc", "number").alias("place"), "line",
-                        F.xxhash64(F.lower("line")).alias("line_id"))
+    """``place`` (document and line number), lower-cased ``line`` and ``line_id`` of every line with a word."""
+    lines = docs.select(_doc_key(docs).alias("doc"), F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "line"))
+    return lines.where(F.col("line").rlike(r"[^ \t\x0B\f\r]")).select(
+        F.struct("doc", "number").alias("place"), F.col("line").cast("binary").alias("line"),
+        F.xxhash64("line").alias("line_id"))
 
 
-def frequent_tokens(lines: DataFrame) -> list[list[int]]:
-    """The most frequent tokens of all lines in bands, the most frequent band last."""
-    tokens = lines.select(F.explode(line_tokens(F.col("line"))).alias("token"))
+def frequent_tokens(lines: DataFrame) -> list[int]:
+    """The most frequent tokens of all lines, the most frequent one first."""
+    tokens = lines.select("line_id", "line").mapInArrow(
+        _per_part(lambda part: {"token": line_tokens(part["line"].to_pylist())[0]}), "token long")
     top = tokens.agg(F.expr(f"approx_top_k(token, {FREQUENT_TOKENS}, {10 * FREQUENT_TOKENS})").alias("top"))
-    ranked = [item.item for item in top.first().top or []]
-    size = FREQUENT_TOKENS // BANDS
-    return [ranked[i:i + size] for i in range(0, len(ranked), size)][::-1]
-
-
-def _ordered(tokens: Column, bands: list[list[int]]) -> Column:
-    """The tokens in their global order: the band takes the place of the hash's highest bits."""
-    def ranked(token: Column) -> Column:
-        band = F.lit(0)
-        for i, members in enumerate(bands, 1):
-            band = F.when(token.isin(members), i).otherwise(band)
-        low = F.shiftrightunsigned(F.shiftleft(token, 4), 4)
-        return low if not bands else low.bitwiseOR(F.shiftleft(band.cast("long"), 60))
-
-    return F.sort_array(F.transform(tokens, ranked))
-
-
-def prefix_tokens(lines: DataFrame, bands: list[list[int]], threshold: float = THRESHOLD) -> DataFrame:
-    """``token, line_id, size, position`` of the tokens in each distinct line's prefix."""
-    def prefix(tokens: Column) -> Column:
-        n = F.size(tokens)
-        return F.struct(n.alias("size"), F.slice(tokens, 1, n - F.ceil(n * threshold).cast("int") + 1).alias("tokens"))
-
-    ordered = F.array(_ordered(line_tokens(F.col("line")), bands))
-    lines = lines.select("line_id", F.explode(F.transform(ordered, prefix)).alias("prefix"))
-    rows = lines.select("line_id", F.col("prefix.size").alias("size"),
-                        F.posexplode("prefix.tokens").alias("position", "token"))
-    return rows.repartition("token").dropDuplicates(["token", "line_id"])
+    return [item.item for item in top.first().top or []]
+
+
+def prefix_tokens(lines: DataFrame, frequent: list[int], threshold: float = THRESHOLD) -> DataFrame:
+    """``token, line_id, doc_id, size, position, parity`` of the tokens in each line's prefix."""
+    known = np.array(sorted(frequent), np.int64)
+    falling = {token: len(frequent) - i for i, token in enumerate(frequent)}
+    ranks = np.array([falling[t] for t in known.tolist()] + [0], np.int64)
+
+    def prefixes(part: pa.RecordBatch) -> dict:
+        tokens, owner = line_tokens(part["line"].to_pylist())
+        at = np.searchsorted(known, tokens)
+        rank = np.where(np.append(known, 0)[at] == tokens, ranks[at], 0)
+        order = np.lexsort((tokens, rank, owner))
+        tokens, owner = tokens[order], owner[order]
+        new = (np.diff(owner, prepend=-1) != 0) | (np.diff(tokens, prepend=0) != 0)
+        tokens, owner = tokens[new], owner[new]
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        size = np.diff(starts, append=len(owner))
+        parity = np.bitwise_xor.reduceat(np.left_shift(1, tokens & 63), starts) if len(starts) else starts
+        position = np.arange(len(owner)) - np.repeat(starts, size)
+        least = np.ceil(size * threshold - 1e-9).astype(np.int64)
+        short = position <= np.repeat(size - least, size)
+        ids, docs = (part[c].take(pa.array(owner[short])) for c in ("line_id", "doc_id"))
+        return {"token": tokens[short], "line_id": ids, "doc_id": docs, "size": np.repeat(size, size)[short].astype(np.int32),
+                "position": position[short].astype(np.int32), "parity": np.repeat(parity, size)[short]}
+
+    return lines.select("line_id", F.col("place.doc.doc_id").cast("long").alias("doc_id"), "line").mapInArrow(
+        _per_part(prefixes), "token long, line_id long, doc_id long, size int, position int, parity long")
+
+
+def _may_match(a: str, b: str, threshold: float) -> Column:
+    """Whether two lines that share a prefix token pass the length, position and parity filters."""
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"{a}.{name}"), F.col(f"{b}.{name}")
+
+    (size_a, size_b), (at_a, at_b), (parity_a, parity_b) = both("size"), both("position"), both("parity")
+    total = size_a + size_b
+    # A matching pair has its first shared token in both prefixes; all others follow that one.
+    return ((F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b) - 1e-6)
+            & (F.least(size_a - at_a, size_b - at_b) >= threshold / (1 + threshold) * total - 1e-6)
+            & (F.bit_count(parity_a.bitwiseXOR(parity_b)) <= (1 - threshold) / (1 + threshold) * total + 1e-6))
 
 
-def candidate_pairs(prefixes: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``a, b``: pairs of distinct lines that pass the prefix, length and position filters."""
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    least_common = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    # A matching pair has its first shared token in both prefixes; all others follow that one.
-    most_common = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
-    passes = ((F.col("a.line_id") < F.col("b.line_id"))
-              & (F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size") - 1e-6)
-              & (most_common >= least_common))
-    return a.join(b, (F.col("a.token") == F.col("b.token")) & passes).select(
-        F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct()
+def shared_tokens(prefixes: DataFrame) -> DataFrame:
+    """The rows whose token stands in the prefix of another line too, with the ``earliest`` such line."""
+    same = "over (partition by token)"
+    return prefixes.select(
+        "*", F.expr(f"min(struct(doc_id, line_id, size, position, parity)) {same}").alias("earliest"),
+        F.expr(f"min(line_id) {same} < max(line_id) {same}").alias("shared")).where("shared").drop("shared", "doc_id")
 
 
 def _matching(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame:
-    """The ``later`` lines of those pairs whose similarity is at least ``threshold``."""
-    sides = (pairs.select("later", "earlier").join(tokens.toDF("later", "a"), "later")
-             .join(tokens.toDF("earlier", "b"), "earlier"))
-    common = F.size(F.array_intersect("a", "b"))
-    return sides.where(common >= threshold * (F.size("a") + F.size("b") - common) - 1e-9).select("later").distinct()
+    """``line_id`` of the later line of those pairs whose similarity is at least ``threshold``."""
+    sides = pairs.join(tokens.toDF("a", "first_a", "tokens_a"), "a").join(tokens.toDF("b", "first_b", "tokens_b"), "b")
+    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    alike = common >= threshold * (F.size("tokens_a") + F.size("tokens_b") - common) - 1e-9
+    later = F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a"))
+    return sides.where(alike).select(later.alias("line_id")).distinct()
 
 
 def near_repeats(lines: DataFrame, first: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``line_id`` of every line that matches another line whose ``first`` place is earlier.
-
-    Most lines match the earliest candidate they have. Only those that do not are compared
-    with all their others.
-    """
+    """``line_id`` of every line that matches another line whose ``first`` place is earlier."""
     spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "line-pairs")
 
     def written(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    found = candidate_pairs(prefix_tokens(lines, frequent_tokens(lines), threshold), threshold)
-    placed = found.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
-    a_first = F.col("first_a") < F.col("first_b")
-    pairs = written(placed.select(F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"),
-                                  F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"),
-                                  F.least("first_a", "first_b").alias("at")), "candidates")
-    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")).distinct()
-    tokens = written(lines.select("line_id", "line").join(wanted.hint("shuffle_hash"), "line_id", "left_semi")
-                     .dropDuplicates(["line_id"]).select("line_id", line_tokens(F.col("line")).alias("tokens")), "tokens")
-    earliest = pairs.groupBy("later").agg(F.min_by("earlier", "at").alias("earlier"))
-    matched = written(_matching(earliest, tokens, threshold), "matched")
-    others = _matching(pairs.join(matched, "later", "left_anti"), tokens, threshold)
-    return matched.union(others).toDF("line_id")
+    @F.arrow_udf("array<long>")
+    def distinct_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(line_tokens([t.as_py()])[0]) for t in texts], pa.list_(pa.int64()))
+
+    shared = written(shared_tokens(prefix_tokens(lines, frequent_tokens(lines), threshold)), "shared")
+    row = shared.select(F.struct("line_id", "size", "position", "parity").alias("a"), F.col("earliest").alias("b"))
+    with_earliest = row.where((F.col("a.line_id") != F.col("b.line_id")) & _may_match("a", "b", threshold)).select(
+        F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct()
+
+    wanted = shared.select("line_id").distinct()
+    texts = lines.join(wanted.hint("shuffle_hash"), "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"])
+    tokens = written(texts.join(first, "line_id").select("line_id", "first", distinct_tokens("line").alias("tokens")), "tokens")
+    matched = written(_matching(with_earliest, tokens, threshold), "matched")
+
+    a, b = shared.join(matched, "line_id", "left_anti").alias("a"), shared.alias("b")
+    others = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line_id") != F.col("b.line_id"))
+                    & _may_match("a", "b", threshold)).select(
+        F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct()
+    return matched.union(_matching(others, tokens, threshold)).distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
