@@ -34,6 +34,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from wordloom.llm.words import space_words
@@ -100,14 +101,14 @@ def frequent_tokens(lines: DataFrame) -> list[int]:
     return [item.item for item in top.first().top or []]
 
 
-def prefix_tokens(lines: DataFrame, frequent: list[int], threshold: float = THRESHOLD) -> DataFrame:
-    """``token, line_id, doc_id, size, position, parity`` of the tokens in each line's prefix."""
+def token_order(frequent: list[int]) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A function that gives the distinct tokens of lines in the global order, with each line's start and size."""
     known = np.array(sorted(frequent), np.int64)
     falling = {token: len(frequent) - i for i, token in enumerate(frequent)}
     ranks = np.array([falling[t] for t in known.tolist()] + [0], np.int64)
 
-    def prefixes(part: pa.RecordBatch) -> dict:
-        tokens, owner = line_tokens(part["line"].to_pylist())
+    def ordered(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, owner = line_tokens(lines)
         at = np.searchsorted(known, tokens)
         rank = np.where(np.append(known, 0)[at] == tokens, ranks[at], 0)
         order = np.lexsort((tokens, rank, owner))
@@ -115,47 +116,73 @@ def prefix_tokens(lines: DataFrame, frequent: list[int], threshold: float = THRE
         new = (np.diff(owner, prepend=-1) != 0) | (np.diff(tokens, prepend=0) != 0)
         tokens, owner = tokens[new], owner[new]
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        size = np.diff(starts, append=len(owner))
-        parity = np.bitwise_xor.reduceat(np.left_shift(1, tokens & 63), starts) if len(starts) else starts
-        position = np.arange(len(owner)) - np.repeat(starts, size)
-        least = np.ceil(size * threshold - 1e-9).astype(np.int64)
-        short = position <= np.repeat(size - least, size)
-        ids, docs = (part[c].take(pa.array(owner[short])) for c in ("line_id", "doc_id"))
-        return {"token": tokens[short], "line_id": ids, "doc_id": docs, "size": np.repeat(size, size)[short].astype(np.int32),
-                "position": position[short].astype(np.int32), "parity": np.repeat(parity, size)[short]}
+        return tokens, starts, np.diff(starts, append=len(owner))
+
+    return ordered
+
+
+def lines_sharing_tokens(lines: DataFrame, frequent: list[int], threshold: float = THRESHOLD) -> DataFrame:
+    """``line_id`` of the lines that have a token of their prefix in common with another line's prefix."""
+    ordered = token_order(frequent)
+
+    def prefixes(part: pa.RecordBatch) -> dict:
+        tokens, starts, size = ordered(part["line"].to_pylist())
+        length = size - np.ceil(size * threshold - 1e-9).astype(np.int64) + 1
+        short = np.arange(len(tokens)) < np.repeat(starts + length, size)
+        return {"token": tokens[short], "line_id": np.repeat(part["line_id"].to_numpy(), length)}
+
+    same = "over (partition by token)"
+    return lines.select("line_id", "line").mapInArrow(_per_part(prefixes), "token long, line_id long").select(
+        "line_id", F.expr(f"min(line_id) {same} < max(line_id) {same}").alias("shared")).where("shared").select(
+        "line_id").distinct()
 
-    return lines.select("line_id", F.col("place.doc.doc_id").cast("long").alias("doc_id"), "line").mapInArrow(
-        _per_part(prefixes), "token long, line_id long, doc_id long, size int, position int, parity long")
+
+def with_tokens(lines: DataFrame, frequent: list[int]) -> DataFrame:
+    """``line_id, first, tokens, parity`` of distinct lines, the tokens in the global order."""
+    ordered = token_order(frequent)
+
+    def described(part: pa.RecordBatch) -> dict:
+        tokens, starts, _ = ordered(part["line"].to_pylist())
+        parity = np.bitwise_xor.reduceat(np.left_shift(1, tokens & 63), starts)
+        offsets = pa.array(np.append(starts, len(tokens)), pa.int32())
+        return {"line_id": part["line_id"], "first": part["first"], "parity": parity,
+                "tokens": pa.ListArray.from_arrays(offsets, pa.array(tokens))}
+
+    schema = T.StructType([lines.schema["line_id"], lines.schema["first"], T.StructField("parity", T.LongType()),
+                           T.StructField("tokens", T.ArrayType(T.LongType()))])
+    return lines.select("line_id", "first", "line").mapInArrow(_per_part(described), schema)
+
+
+def prefix_tokens(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """A row per token in each line's prefix; ``earliest`` is the first line with that token in its prefix."""
+    size = F.size("tokens")
+    prefix = F.slice("tokens", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
+    rows = lines.select("first", "line_id", size.alias("size"), "parity", F.posexplode(prefix).alias("position", "token"))
+    return rows.select("*", F.expr("min(struct(first, line_id, size, parity, position)) over (partition by token)").alias("earliest"))
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
-    """Whether two lines that share a prefix token pass the length, position and parity filters."""
+    """Whether ``b`` is earlier than ``a``, and both pass the length, position and parity filters."""
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"{a}.{name}"), F.col(f"{b}.{name}")
 
     (size_a, size_b), (at_a, at_b), (parity_a, parity_b) = both("size"), both("position"), both("parity")
     total = size_a + size_b
     # A matching pair has its first shared token in both prefixes; all others follow that one.
-    return ((F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b) - 1e-6)
+    return ((F.col(f"{b}.first") < F.col(f"{a}.first"))
+            & (F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b) - 1e-6)
             & (F.least(size_a - at_a, size_b - at_b) >= threshold / (1 + threshold) * total - 1e-6)
             & (F.bit_count(parity_a.bitwiseXOR(parity_b)) <= (1 - threshold) / (1 + threshold) * total + 1e-6))
 
 
-def shared_tokens(prefixes: DataFrame) -> DataFrame:
-    """The rows whose token stands in the prefix of another line too, with the ``earliest`` such line."""
-    same = "over (partition by token)"
-    return prefixes.select(
-        "*", F.expr(f"min(struct(doc_id, line_id, size, position, parity)) {same}").alias("earliest"),
-        F.expr(f"min(line_id) {same} < max(line_id) {same}").alias("shared")).where("shared").drop("shared", "doc_id")
-
-
 def _matching(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame:
-    """``line_id`` of the later line of those pairs whose similarity is at least ``threshold``."""
-    sides = pairs.join(tokens.toDF("a", "first_a", "tokens_a"), "a").join(tokens.toDF("b", "first_b", "tokens_b"), "b")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    alike = common >= threshold * (F.size("tokens_a") + F.size("tokens_b") - common) - 1e-9
-    later = F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a"))
-    return sides.where(alike).select(later.alias("line_id")).distinct()
+    """``line_id`` of the ``later`` line of those pairs whose similarity is at least ``threshold``."""
+    compared = pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")).distinct()
+    tokens = tokens.select("line_id", "tokens").join(compared, "line_id", "left_semi")
+    sides = pairs.join(tokens.toDF("later", "a"), "later").join(tokens.toDF("earlier", "b"), "earlier")
+    common = F.size(F.array_intersect("a", "b"))
+    return sides.where(common >= threshold * (F.size("a") + F.size("b") - common) - 1e-9).select(
+        F.col("later").alias("line_id")).distinct()
 
 
 def near_repeats(lines: DataFrame, first: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -166,25 +193,22 @@ def near_repeats(lines: DataFrame, first: DataFrame, threshold: float = THRESHOL
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    @F.arrow_udf("array<long>")
-    def distinct_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(line_tokens([t.as_py()])[0]) for t in texts], pa.list_(pa.int64()))
-
-    shared = written(shared_tokens(prefix_tokens(lines, frequent_tokens(lines), threshold)), "shared")
-    row = shared.select(F.struct("line_id", "size", "position", "parity").alias("a"), F.col("earliest").alias("b"))
-    with_earliest = row.where((F.col("a.line_id") != F.col("b.line_id")) & _may_match("a", "b", threshold)).select(
-        F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct()
-
-    wanted = shared.select("line_id").distinct()
-    texts = lines.join(wanted.hint("shuffle_hash"), "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"])
-    tokens = written(texts.join(first, "line_id").select("line_id", "first", distinct_tokens("line").alias("tokens")), "tokens")
-    matched = written(_matching(with_earliest, tokens, threshold), "matched")
-
-    a, b = shared.join(matched, "line_id", "left_anti").alias("a"), shared.alias("b")
-    others = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line_id") != F.col("b.line_id"))
-                    & _may_match("a", "b", threshold)).select(
-        F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct()
-    return matched.union(_matching(others, tokens, threshold)).distinct()
+    frequent = frequent_tokens(lines)
+    sharing = written(lines_sharing_tokens(lines, frequent, threshold), "sharing")
+    texts = lines.select("line_id", "line").join(sharing.hint("shuffle_hash"), "line_id", "left_semi")
+    tokens = written(with_tokens(texts.dropDuplicates(["line_id"]).join(first, "line_id"), frequent), "tokens")
+
+    prefixes = written(prefix_tokens(tokens, threshold), "prefixes")
+    pair = F.col("a.line_id").alias("later"), F.col("b.line_id").alias("earlier")
+    with_earliest = prefixes.select(F.struct("first", "line_id", "size", "parity", "position").alias("a"),
+                                    F.col("earliest").alias("b")).where(_may_match("a", "b", threshold))
+    matched = written(_matching(written(with_earliest.select(*pair).distinct(), "earliest"), tokens, threshold), "matched")
+
+    # The earliest line with a token has been compared with all others that have it.
+    shared = prefixes.where(F.col("earliest.line_id") != F.col("line_id")).drop("earliest")
+    open_lines = shared.join(matched, "line_id", "left_anti")
+    others = open_lines.alias("a").join(shared.alias("b"), (F.col("a.token") == F.col("b.token")) & _may_match("a", "b", threshold))
+    return matched.union(_matching(written(others.select(*pair).distinct(), "others"), tokens, threshold))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
