@@ -154,11 +154,13 @@ def with_tokens(lines: DataFrame, frequent: list[int]) -> DataFrame:
 
 
 def prefix_tokens(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """A row per token in each line's prefix; ``earliest`` is the first line with that token in its prefix."""
+    """A row per prefix token that lines share; ``earliest`` is the first line with that token in its prefix."""
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
     rows = lines.select("first", "line_id", size.alias("size"), "parity", F.posexplode(prefix).alias("position", "token"))
-    return rows.select("*", F.expr("min(struct(first, line_id, size, parity, position)) over (partition by token)").alias("earliest"))
+    same = "over (partition by token)"
+    return rows.select("*", F.expr(f"min(struct(first, line_id, size, parity, position)) {same}").alias("earliest"),
+                       F.expr(f"count(*) {same}").alias("n_lines")).where("n_lines > 1").drop("n_lines")
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
@@ -195,7 +197,7 @@ def near_repeats(lines: DataFrame, first: DataFrame, threshold: float = THRESHOL
 
     frequent = frequent_tokens(lines)
     sharing = written(lines_sharing_tokens(lines, frequent, threshold), "sharing")
-    texts = lines.select("line_id", "line").join(sharing.hint("shuffle_hash"), "line_id", "left_semi")
+    texts = lines.select("line_id", "line").join(sharing, "line_id", "left_semi")
     tokens = written(with_tokens(texts.dropDuplicates(["line_id"]).join(first, "line_id"), frequent), "tokens")
 
     prefixes = written(prefix_tokens(tokens, threshold), "prefixes")
