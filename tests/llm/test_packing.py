@@ -35,13 +35,22 @@ def check_placement(rows, docs, size):
 
 
 def test_every_token_has_one_place(spark):
-    words = "alpha beta, gamma! Über 東京 12 \n\n  x<|endoftext|".split(" ")
+    words = "alpha beta, gamma! Über 東京 12 \n\n  x<|endoftext| y<|endoftext|>z".split(" ")
     docs = [(i, " ".join(words[j % len(words)] for j in range(i, i + i * i % 90))) for i in range(120)]
     docs += [(200, None), (201, ""), (202, "one " * 500), (203, " " * 3000), (204, "a" * 5000)]
     frame = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, length string, bucket int")
     check_placement(packing.pack_documents(frame, size=64).collect(), docs, 64)
 
 
+@pytest.mark.parametrize("text", [
+    "end<|endoftext|>next", "<|endoftext|>", "a  <|endoftext|>  b", "<|endoftext|><|endoftext|>\n", "<|endoftext|",
+])
+def test_added_tokens_keep_their_id(text):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text.encode(), packing.read_vocabulary()).tolist() == [*expected, packing.END_ID]
+
+
 def test_tables_are_packed_nearly_full(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     rows = packing.pack_corpus(spark, sf001).collect()

@@ -19,11 +19,13 @@ often as they occur. Without documents there are no pieces.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import zlib
 from collections import Counter
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +39,30 @@ SEQUENCE_LENGTH = 1024
 END_ID = 2
 #: Vocabulary file in the tokenizer folder: one token in base 64 and its id per line.
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: Description of the same tokenizer; lists the tokens that stand outside its merges.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Vocabulary(NamedTuple):
+    """The lines of the vocabulary file, and the added tokens, which a text holds as they are written."""
+
+    merged: bytes
+    added: tuple[tuple[str, int], ...]
+
+
 @lru_cache(maxsize=1)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
-    lines = (line.split() for line in vocabulary.splitlines())
+def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    lines = (line.split() for line in vocabulary.merged.splitlines())
     ranks = {base64.b64decode(token): int(number) for token, number in lines}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = dict(vocabulary.added)
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
-def token_ids(text: bytes | None, vocabulary: bytes) -> np.ndarray:
+def token_ids(text: bytes | None, vocabulary: Vocabulary) -> np.ndarray:
     """Ids of a text and the end mark, as unsigned 32-bit numbers."""
-    ids = _encoding(vocabulary).encode_to_numpy((text or b"").decode("utf-8", "replace"), disallowed_special=())
+    ids = _encoding(vocabulary).encode_to_numpy((text or b"").decode("utf-8", "replace"), allowed_special="all")
     return np.append(ids, END_ID).astype("<u4")
 
 
@@ -60,13 +72,17 @@ def piece_starts(n_tokens: int, size: int = SEQUENCE_LENGTH) -> list[int]:
     return ([0] if rest else []) + list(range(rest, n_tokens, size))
 
 
-def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
-    """The vocabulary file of ``tokenizer_dir`` (by default the folder that TOKENIZER_DIR names)."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as f:
-        return f.read()
+def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary in ``tokenizer_dir`` (by default the folder that TOKENIZER_DIR names)."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, VOCABULARY_FILE), "rb") as f:
+        merged = f.read()
+    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as f:
+        added = json.load(f)["added_tokens"]
+    return Vocabulary(merged, tuple((token["content"], token["id"]) for token in added))
 
 
-def document_pieces(docs: DataFrame, vocabulary: bytes, size: int = SEQUENCE_LENGTH) -> DataFrame:
+def document_pieces(docs: DataFrame, vocabulary: Vocabulary, size: int = SEQUENCE_LENGTH) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of every piece."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one fixed file of under 1 MB
 
