@@ -1,5 +1,7 @@
 """Line rules and counts on small texts, against plain counting."""
 
+import pytest
+
 from wordloom.llm import line_cleaning as lc
 
 
@@ -28,6 +30,22 @@ def test_counts_and_verdicts(spark):
     assert (cleaned[4].v, cleaned[4].kept) == ("s", True) and set(cleaned) == {4, 6, 8}
 
 
+@pytest.mark.parametrize("line", [
+    "She keeps a blog in English.", "The catalog in the hall lists them.", "Many people share this belief.",
+    "You can read more about the siege in the third chapter.", "Élog in", "The court found the privacy policy of the firm too vague.",
+])
+def test_sentences_with_a_phrase_are_content(line):
+    assert lc.failed_rule(line.encode()) is None
+
+
+@pytest.mark.parametrize("line", [
+    "All rights reserved.", "© 2024 Acme Inc. All rights reserved.", "“Read more…”", "Log in or sign up", "Click here to read more",
+    "Privacy Policy, Terms of Use", "Please enable JavaScript.",
+])
+def test_page_furniture_is_boilerplate(line):
+    assert lc.failed_rule(line.encode()) == "boilerplate"
+
+
 def test_texts_are_judged_once(spark):
     docs = spark.createDataFrame([(1, prose(60))], "doc_id long, text string")
     plan = lc.clean_documents(docs)._jdf.queryExecution().executedPlan().toString()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.text_statistics import SYMBOLS, repeated_lines, repeated_words, symbol_count
 from wordloom.session import read_table
 
-#: Phrases of page furniture; a short line with one of them is no content.
+#: Phrases of page furniture; a line that says little else is no content.
 BOILERPLATE = (
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy", "accept cookies",
     "enable javascript", "click here", "read more", "sign up", "log in", "subscribe to our newsletter", "share this",
@@ -33,6 +33,8 @@ SEPARATORS = ("|", "»", "›", "·", "•", "/", ">")
 
 _MARK_RUN = re.compile(rb"[!?.,;:~=_" + re.escape(SYMBOLS) + rb"]{2,}(?=\s|$)")
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)).encode())
+_WHOLE_PHRASE = re.compile(rf"(?<![\w-])(?:{'|'.join(map(re.escape, BOILERPLATE))})(?![\w-])")
+_LETTER_WORD = re.compile(r"[^\W\d_]+")
 _SEPARATORS = frozenset(s.encode() for s in SEPARATORS)
 
 
@@ -48,12 +50,21 @@ class CleaningRules:
     max_symbol_share: float = 0.1
     #: Share of a line's words that may be menu separators.
     max_separator_share: float = 0.2
-    #: Longer lines with a boilerplate phrase are taken for prose about it.
-    max_boilerplate_words: int = 25
+    #: Share of a line's words, years and signs aside, that may belong to boilerplate phrases.
+    max_boilerplate_share: float = 0.5
     #: Share of a document's words that its failing lines may hold.
     max_lost_share: float = 0.3
 
 
+def boilerplate_share(line: bytes) -> float:
+    """Share of the words of a line, years and signs aside, that belong to boilerplate phrases."""
+    lowered = line.lower()
+    if not _BOILERPLATE.search(lowered):  # true of nearly all lines, and cheap to see
+        return 0.0
+    text = lowered.decode("utf-8", "replace")
+    return sum(len(phrase.split()) for phrase in _WHOLE_PHRASE.findall(text)) / len(_LETTER_WORD.findall(text))
+
+
 def failed_rule(line: bytes, rules: CleaningRules = CleaningRules()) -> str | None:
     """The first rule that a line fails, or None; lines without a word fail none."""
     words = line.split()
@@ -64,7 +75,7 @@ def failed_rule(line: bytes, rules: CleaningRules = CleaningRules()) -> str | No
     if (len(_MARK_RUN.findall(line)) > rules.max_marked_share * len(words)
             or symbol_count(line) > rules.max_symbol_share * len(line)):
         return "punctuation"
-    if len(words) <= rules.max_boilerplate_words and _BOILERPLATE.search(line.lower()):
+    if boilerplate_share(line) > rules.max_boilerplate_share:
         return "boilerplate"
     return None
 
