@@ -21,6 +21,28 @@ def test_held_out_accuracy(spark, sf001, job, column):
     assert accuracy(scored, labels) > 0.95
 
 
+def test_toxic_documents_are_found_in_every_language(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    toxic = spark.read.parquet(f"{tables}/labels.parquet").where("toxic = 1").select("doc_id")
+    languages = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
+    found = toxicity.document_toxicity(spark, tables).where("held_out").join(toxic, "doc_id").join(languages, "doc_id")
+    recall = {r.lang: r.recall for r in found.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    assert set(recall) == {"en", "de", "fr", "es"} and min(recall.values()) >= 0.8, recall
+
+
+def test_many_rare_words_add_up(spark):
+    # Made up for the test: each insult is in five toxic texts only, too few to tell by itself.
+    def text(kind, i):
+        return f"you {kind}{i % 40} and {kind}{(i * 7 + 3) % 40} of today"
+
+    rows = [(text(kind, i), label) for kind, label in (("insult", 1.0), ("flower", 0.0)) for i in range(100)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label double"))
+    docs = [(i + at, f"{kind}{i} {kind}{(i + 11) % 40}") for kind, at in (("insult", 0), ("flower", 40)) for i in range(40)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(frame, model).collect()}
+    assert min(scores[i] for i in range(40)) > 0.5 > max(scores[i] for i in range(40, 80))
+
+
 def test_paths_of_a_tree_become_rules():
     description = """Model
   Tree 0 (weight 1.0):

@@ -1,10 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Each distinct word of a text sets one hashed term. Terms that occur in toxic and in other
-labelled texts alike say nothing; those whose counts differ beyond chance become features.
-Besides a weight per feature the machine learns a short vector per feature; the products of
-these vectors weigh pairs, so an insult together with the mention of a group can count for
-more than both do alone.
+Each distinct word of a text sets one hashed term, and every term of the labelled texts is
+a feature. The machine moves all weights at the same pace, however rare a term is, and so
+would learn its texts by heart from the words that only one of them has. Features therefore
+have values that grow with the evidence that a term depends on the label: many rare words
+add up, and a common insult counts at once. Besides a weight per feature the machine learns
+a short vector per feature; the products of these vectors weigh pairs, so an insult together
+with the mention of a group can count for more than both do alone.
 
 The model is fitted on at most ``TRAINING_ROWS`` labelled documents, chosen by a hash of
 their ids; every document is scored, over its whole text.
@@ -16,12 +18,13 @@ Without any usable label there is nothing to fit and ``fit_toxicity`` raises.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,74 +34,88 @@ from wordloom.llm.words import letter_words
 from wordloom.session import read_table
 
 N_TERMS = 1 << 20
-MAX_FEATURES = 256
-#: Least chi-squared statistic of a feature; chance exceeds it about once in 100,000 terms.
-MIN_CHI_SQUARED = 20.0
+#: Chi-squared statistic at which a term has an eighth of the highest value.
+EIGHTH_CHI_SQUARED = 10.0
+#: Value of a term that occurs as often in toxic texts as in others.
+LEAST_VALUE = 0.01
 TRAINING_ROWS = 20_000
+#: The machine sums up a weight for every term per partition and step, so few are best.
+TRAINING_PARTITIONS = 4
 HELD_OUT_FOLD = (5, 0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms that serve as features, and the machine that weighs them."""
+    """The terms that serve as features, in ascending order, their values, and the machine that weighs them."""
 
-    terms: list[int]
+    terms: np.ndarray
+    values: np.ndarray
     machine: FMClassificationModel
 
 
-def hashed_terms(text: bytes | None) -> set[int]:
-    """The distinct terms of the lower-cased words of a text."""
-    return {xxh64_intdigest(w) % N_TERMS for w in set(letter_words(text))}
+def hashed_terms(text: bytes | None) -> list[int]:
+    """The distinct terms of the lower-cased words of a text, in ascending order."""
+    return sorted({xxh64_intdigest(w) % N_TERMS for w in set(letter_words(text))})
 
 
 def all_terms(text: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<int>")
     def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([list(hashed_terms(t.as_py())) for t in texts], pa.list_(pa.int64()))
+        return pa.array([hashed_terms(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     return terms(text.cast("binary"))
 
 
-def telling_terms(labelled: DataFrame) -> list[int]:
-    """The terms of ``terms`` that depend most on ``label``, ``MAX_FEATURES`` at most."""
+def term_values(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every term of ``terms`` and its value, which grows with the term's dependence on ``label``."""
     n, n_toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    if n_toxic in (0, n):
-        return []
     counts = labelled.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(
-        F.count("*").alias("k"), F.sum("label").alias("k_toxic"))
-    k = F.col("k")
-    gap = F.col("k_toxic") - k * n_toxic / n
-    chi_squared = gap * gap * n ** 3 / (k * (n - k) * n_toxic * (n - n_toxic))
-    ranked = counts.where(k < n).select("term", chi_squared.alias("chi_squared"))
-    telling = ranked.where(F.col("chi_squared") >= MIN_CHI_SQUARED)
-    return [r.term for r in telling.orderBy(F.desc("chi_squared"), "term").limit(MAX_FEATURES).collect()]
-
-
-def feature_vector(terms: list[int]) -> Callable[[Column], Column]:
-    """A function of a text column: one for every one of ``terms`` in the text, after a constant."""
-
-    @F.arrow_udf("array<double>")
-    def ones(texts: pa.Array) -> pa.Array:
-        found = map(hashed_terms, (t.as_py() for t in texts))
-        return pa.array([[1.0, *(float(t in own) for t in terms)] for own in found], pa.list_(pa.float64()))
-
-    return lambda text: array_to_vector(ones(text.cast("binary")))
+        F.count("*").alias("k"), F.sum("label").alias("k_toxic")).orderBy("term").toArrow()  # N_TERMS rows at most
+    terms, k, k_toxic = (counts[c].to_numpy() for c in ("term", "k", "k_toxic"))
+    gap = k_toxic - k * (n_toxic / max(n, 1))
+    spread = k * (n - k) * (n_toxic * (n - n_toxic))
+    chi_squared = np.divide(gap * gap * float(n) ** 3, spread, out=np.zeros(len(k)), where=spread > 0)
+    return terms, LEAST_VALUE + (chi_squared / (chi_squared + EIGHTH_CHI_SQUARED)) ** 3
+
+
+def feature_vector(terms: Column, known: np.ndarray, values: np.ndarray) -> Column:
+    """Sparse vector with the value of each of ``terms`` that is ``known``."""
+
+    @F.arrow_udf(VectorUDT())
+    def vectors(lists: pa.Array) -> pa.Array:
+        own = lists.flatten().to_numpy()
+        at = np.searchsorted(known, own)
+        found = np.append(known, -1)[at] == own
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        offsets = np.append(0, np.append(0, np.cumsum(found))[ends]).astype(np.int32)
+        at = at[found].astype(np.int32)
+        return pa.StructArray.from_arrays([
+            pa.array(np.zeros(len(lists), np.int8)),
+            pa.array(np.full(len(lists), len(known) + 1, np.int32)),  # one more, as a vector cannot have size 0
+            pa.ListArray.from_arrays(offsets, at),
+            pa.ListArray.from_arrays(offsets, values[at]),
+        ], ["type", "size", "indices", "values"])
+
+    return vectors(terms)
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit on ``text`` and ``label`` (0 or 1)."""
-    terms = telling_terms(labelled.select("label", all_terms(F.col("text")).alias("terms")))
-    rows = labelled.select("label", feature_vector(terms)(F.col("text")).alias("features")).cache()
+    rows = labelled.select("label", all_terms(F.col("text")).alias("terms")).repartition(TRAINING_PARTITIONS).cache()
     try:
-        machine = FMClassifier(factorSize=4, regParam=1e-4, stepSize=0.1, maxIter=100, seed=1)
-        return ToxicityModel(terms, machine.fit(rows))
+        terms, values = term_values(rows)
+        # More steps learn the rare words of single texts by heart.
+        machine = FMClassifier(factorSize=4, regParam=0.01, stepSize=0.1, maxIter=25, seed=1)
+        vectors = rows.select("label", feature_vector(F.col("terms"), terms, values).alias("features"))
+        return ToxicityModel(terms, values, machine.fit(vectors))
     finally:
         rows.unpersist()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the text is toxic."""
-    vectors = docs.select("doc_id", feature_vector(model.terms)(F.col("text")).alias("features"))
+    features = feature_vector(all_terms(F.col("text")), model.terms, model.values)
+    vectors = docs.select("doc_id", features.alias("features"))
     return model.machine.transform(vectors).select("doc_id", vector_to_array("probability")[1].alias("score"))
 
 
