@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordloom.llm.runs import pieces, runs, sorted_rows
+from wordloom.llm.runs import pieces, record_batches, runs, sorted_rows
 from wordloom.session import new_work_dir, stored
 
 #: The key of the empty sequence.
@@ -83,19 +83,21 @@ def conversation_paths(conversations: DataFrame, turns: DataFrame) -> DataFrame:
 
 
 def _joined_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for end, piece in pieces(batches, "end"):
-        ids = piece["conv_id"].to_pylist()
-        yield pa.RecordBatch.from_pydict({"end": [end], "first": ids[:1], "ids": [",".join(map(str, ids))]})
+    found = ((end, piece["conv_id"].to_pylist()) for end, piece in pieces(batches, "end"))
+    yield from record_batches(((end, ids[0], ",".join(map(str, ids))) for end, ids in found), ("end", "first", "ids"))
+
+
+def _digest(parts: Iterator[pa.RecordBatch]) -> str:
+    state, comma = sha256(), b""
+    for part in parts:
+        for ids in part["ids"].to_pylist():
+            state.update(comma + ids.encode())
+            comma = b","
+    return state.hexdigest()
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for end, parts in runs(batches, "end"):
-        state, comma = sha256(), b""
-        for part in parts:
-            for ids in part["ids"].to_pylist():
-                state.update(comma + ids.encode())
-                comma = b","
-        yield pa.RecordBatch.from_pydict({"end": [end], "ends_sha256": [state.hexdigest()]})
+    yield from record_batches(((end, _digest(parts)) for end, parts in runs(batches, "end")), ("end", "ends_sha256"))
 
 
 def member_digests(paths: DataFrame) -> DataFrame:

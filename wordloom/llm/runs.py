@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -35,3 +35,9 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[object,
     """Each ``key`` with its rows, read on while they are used."""
     for value, found in groupby(pieces(batches, key), itemgetter(0)):
         yield value, (piece for _, piece in found)
+
+
+def record_batches(rows: Iterable[tuple], names: tuple[str, ...], size: int = 256) -> Iterator[pa.RecordBatch]:
+    """``rows`` as batches of at most ``size``; each column takes the type of its values."""
+    for found in batched(rows, size):
+        yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*found)))))
