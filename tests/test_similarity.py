@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from wordloom.operators import similarity as sim
 
@@ -83,21 +84,47 @@ def test_sparse_top_k_matches_dense(spark):
 
 
 def test_ivf_scores_are_exact_and_recall_high(spark):
+    """Words around 12 topics; only a quarter of the lists is searched."""
     rng = np.random.default_rng(11)
     words = [f"v{i:04d}" for i in range(600)]
-    cvecs = _unit(rng, 600, 8)
-    qvecs = cvecs[:30]
+    cvecs = np.repeat(_unit(rng, 12, 8), 50, axis=0) + 0.1 * _unit(rng, 600, 8)
+    cvecs /= np.linalg.norm(cvecs, axis=1, keepdims=True)
+    qvecs = cvecs[::20]
     qk = [5] * 30
-    qex = [[words[i]] for i in range(30)]
+    qex = [[words[i * 20]] for i in range(30)]
     q, c = _frames(spark, qvecs, qk, qex, words, cvecs)
-    got = [tuple(r) for r in sim.ivf_top_k_cosine(q, c, n_lists=12, probe_fraction=0.25, min_candidates=0,
-                                                  candidate_block=64).collect()]
+    got = [tuple(r) for r in sim.ivf_top_k_cosine(q, c, n_lists=12, probe_fraction=0.25, candidate_block=64).collect()]
     want = _brute(qvecs, qk, qex, words, cvecs)
     exact = {(r[0], r[2]): r[3] for r in want}
     for qid, _, w, s in got:
         assert abs(s - float(qvecs[qid] @ cvecs[words.index(w)])) < 1e-9
     recall = sum((qid, w) in exact for qid, _, w, _ in got) / len(want)
-    assert recall >= 0.6
+    assert recall >= 0.9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approximate_word_search_finds_nine_in_ten(spark, data_root, folder):
+    from wordloom.plans.embeddings import approx_most_similar, most_similar
+
+    tables = f"{data_root}/{folder}"
+    exact = {(r.query_id, r.word) for r in most_similar(spark, tables).collect()}
+    found = {(r.query_id, r.word) for r in approx_most_similar(spark, tables).collect()}
+    assert len(exact & found) >= 0.9 * len(exact)
+
+
+def test_equal_vectors_get_equal_scores_in_any_block(monkeypatch):
+    import pandas as pd
+
+    rng = np.random.default_rng(4)
+    twin = (list(range(0, 60, 2)), rng.random(30).tolist())
+    questions = pd.DataFrame({"q_idx": [list(range(60))] * 5, "q_val": [rng.random(60).tolist() for _ in range(5)]})
+    monkeypatch.setattr(sim, "SPARSE_PAIR_CHUNK", 50)
+    scores = []
+    for others in (0, 1, 7):
+        rest = [(list(range(60)), rng.random(60).tolist()) for _ in range(others)]
+        block = pd.DataFrame([*rest, twin], columns=["c_idx", "c_val"])
+        scores.append(sim._sparse_scores(questions, block)[:, -1].tolist())
+    assert scores[0] == scores[1] == scores[2]
 
 
 def test_sparse_kernel_chunking_gives_same_scores(spark, monkeypatch):
