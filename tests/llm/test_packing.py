@@ -51,6 +51,19 @@ def test_added_tokens_keep_their_id(text):
     assert packing.token_ids(text.encode(), packing.read_vocabulary()).tolist() == [*expected, packing.END_ID]
 
 
+@pytest.mark.parametrize("text", ["a b" + " " * 120_000 + "c", "x" + "\n" * 120_000, " " * 120_000 + "<|endoftext|>",
+                                  "\u3000 " * 60_000 + "\n."])
+def test_long_white_space_keeps_its_ids(text):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text.encode(), packing.read_vocabulary()).tolist() == [*expected, packing.END_ID]
+
+
+def test_very_long_texts_of_one_character():
+    for text in (b" " * 2_000_000 + b"end", b"a" * 1_000_000, b"\n" * 1_500_000):
+        assert len(packing.token_ids(text, packing.read_vocabulary())) > 1000
+
+
 def test_tables_are_packed_nearly_full(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     rows = packing.pack_corpus(spark, sf001).collect()

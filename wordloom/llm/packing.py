@@ -22,8 +22,10 @@ import base64
 import json
 import math
 import os
+import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -43,6 +45,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the split pattern knows it, in runs that would be too long for it.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 
 
 class Vocabulary(NamedTuple):
@@ -52,18 +56,36 @@ class Vocabulary(NamedTuple):
     added: tuple[tuple[str, int], ...]
 
 
-@lru_cache(maxsize=1)
-def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     lines = (line.split() for line in vocabulary.merged.splitlines())
     ranks = {base64.b64decode(token): int(number) for token, number in lines}
     added = dict(vocabulary.added)
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
+
+
+def _without_long_space(text: str, vocabulary: Vocabulary) -> Iterator[tuple[str, str]]:
+    """``text`` in parts, each with its split pattern.
+
+    The split pattern looks ahead in white space, which fails on very long runs. It always
+    takes a run as one piece, without the last character if a word follows; so does this.
+    """
+    start = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not any(text.startswith(token, end) for token, _ in vocabulary.added):
+            end -= 1
+        yield text[start:run.start()], SPLIT_PATTERN
+        yield text[run.start():end], r"\s+"
+        start = end
+    yield text[start:], SPLIT_PATTERN
 
 
 def token_ids(text: bytes | None, vocabulary: Vocabulary) -> np.ndarray:
     """Ids of a text and the end mark, as unsigned 32-bit numbers."""
-    ids = _encoding(vocabulary).encode_to_numpy((text or b"").decode("utf-8", "replace"), allowed_special="all")
-    return np.append(ids, END_ID).astype("<u4")
+    parts = _without_long_space((text or b"").decode("utf-8", "replace"), vocabulary)
+    ids = [_encoding(vocabulary, pattern).encode_to_numpy(part, allowed_special="all") for part, pattern in parts]
+    return np.append(np.concatenate(ids), END_ID).astype("<u4")
 
 
 def piece_starts(n_tokens: int, size: int = SEQUENCE_LENGTH) -> list[int]:
