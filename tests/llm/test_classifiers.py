@@ -68,3 +68,13 @@ def test_pairs_of_terms_and_texts_without_words(spark):
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string, score double")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
     assert scores[0] > 0.5 > max(scores[i] for i in (1, 2, 3)) and scores[4] == scores[5]
+
+
+@pytest.mark.parametrize("folder", ["documents", "labels"])
+def test_no_documents_and_no_labels(spark, sf001, work_dir, folder):
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.limit(0) if name == folder else rows.where("doc_id < 50")).write.parquet(f"{work_dir}/{name}.parquet")
+    quality = {r.score for r in rule_quality.document_quality(spark, work_dir).collect()}
+    toxic = {r.score for r in toxicity.document_toxicity(spark, work_dir).collect()}
+    assert (quality, toxic) == ((set(), set()) if folder == "documents" else ({0.5}, {0.0}))

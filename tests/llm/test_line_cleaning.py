@@ -46,6 +46,31 @@ def test_page_furniture_is_boilerplate(line):
     assert lc.failed_rule(line.encode()) == "boilerplate"
 
 
+RECIPE = """# Lemon cake
+
+This cake keeps for a week in a closed tin, and most people like it best on the second day.
+• 3 fresh eggs
+• 200 g flour / starch
+• 1 lemon
+• 150 g sugar
+• 1 pinch of salt
+• 100 g butter
+• 2 spoons of milk
+
+1. Beat the eggs with the sugar until the mixture is pale.
+2. Stir in the soft butter, the milk, the juice and the grated peel of the lemon.
+3. Fold in the flour...
+Bake for forty minutes at medium heat!"""
+
+
+def test_lists_and_headings_are_content():
+    assert lc.clean_text(RECIPE.encode())["clean_text"] == RECIPE and lc.clean_text(RECIPE.encode())["kept"]
+    for line in ("# Usage", "## Getting started", "Q&A", "Price: $5", "Well...", "- item", "a > b", "What?!"):
+        assert lc.failed_rule(line.encode()) is None, line
+    for line in ("Home | News | About", "• Home › News › Sport", "WIN!! BIG!! NOW!!", "a### b$$$ c&&&"):
+        assert lc.failed_rule(line.encode()), line
+
+
 def test_texts_are_judged_once(spark):
     docs = spark.createDataFrame([(1, prose(60))], "doc_id long, text string")
     plan = lc.clean_documents(docs)._jdf.queryExecution().executedPlan().toString()

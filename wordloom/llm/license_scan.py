@@ -7,11 +7,12 @@ comparing every block with every template:
 
 * the words of the templates are ordered by their count in all documents, rarest first.
   A block that contains a template has one of the template's first few words, its *prefix*;
-* the block must have enough template words at all (*length*), and enough of them from the
-  *position* of the shared word on;
+* the block must have enough template words at all (*length*), and template and block both
+  need enough words from the *position* of the shared word on;
 * what is left is verified on all words of the template.
 
-A template with ``exact`` set must then also stand in the block word for word. Only those
+Everyday prose can hold most words of a notice by chance, so at least the share ``IN_ORDER`` of
+the template's neighbouring words must be neighbours in the block as well. A template with ``exact`` set must then also stand in the block word for word. Only those
 places are counted and give a position; the others add a label.
 
 Null and empty texts have no words and no labels. Repeated rows get equal results. A null
@@ -21,6 +22,7 @@ Null and empty texts have no words and no labels. Repeated rows get equal result
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from wordloom.session import read_table
 
 BLOCK_WORDS = 64
+IN_ORDER = 0.5
 #: Everything but ASCII digits, ASCII letters and characters beyond ASCII separates words.
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -89,13 +92,17 @@ def word_counts(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
 
 def template_table(spark: SparkSession, templates: tuple[Template, ...], counts: dict[str, int]) -> DataFrame:
     """One row per template and word of its prefix."""
+    order = sorted({w for t in templates for w in t.text.split()}, key=lambda w: (counts.get(w, 0), w))
     rows = []
     for t in templates:
-        words = sorted(set(t.text.split()), key=lambda w: (counts.get(w, 0), w))
+        phrase = t.text.split()
+        words = sorted(set(phrase), key=order.index)
         least = max(1, -int(-t.containment * len(words) // 1))
-        rows += [(w, i, t.label, t.text.split(), words, least, t.exact) for i, w in enumerate(words[:len(words) - least + 1])]
-    return spark.createDataFrame(rows, "word string, position int, label string, phrase array<string>, "
-                                       "template array<string>, least int, exact boolean")
+        pairs = sorted({f"{a} {b}" for a, b in pairwise(phrase)})
+        rows += [(w, order[:order.index(w)], t.label, phrase, words, pairs, least, t.exact)
+                 for w in words[:len(words) - least + 1]]
+    return spark.createDataFrame(rows, "word string, rarer array<string>, label string, phrase array<string>, "
+                                       "template array<string>, pairs array<string>, least int, exact boolean")
 
 
 def find_notices(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES) -> DataFrame:
@@ -108,11 +115,14 @@ def find_notices(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NO
     rare = sorted({r.word for r in table.select("word").collect()})
     blocks = word_blocks(docs, rare).withColumn(
         "known", F.array_distinct(F.filter("words", lambda w: w.isin(vocabulary))))
+    # A template's prefix leaves it enough words by its length; the block has only its words that are not rarer.
     pairs = blocks.select("*", F.explode(F.filter("known", lambda w: w.isin(rare))).alias("word")).join(
         F.broadcast(table), "word").where((F.size("known") >= F.col("least"))
-                                          & (F.size("template") - F.col("position") >= F.col("least")))
+                                          & (F.size(F.array_except("known", "rarer")) >= F.col("least")))
     common = F.array_intersect("template", "known")
-    contained = pairs.where((F.size(common) >= F.col("least")) & (common[0] == F.col("word")))
+    neighbours = F.zip_with("words", F.slice("words", 2, 2 * BLOCK_WORDS), lambda a, b: F.concat_ws(" ", a, b))
+    contained = pairs.where((F.size(common) >= F.col("least")) & (common[0] == F.col("word"))).where(
+        F.size(F.array_intersect("pairs", neighbours)) >= IN_ORDER * F.size("pairs"))
     n = F.size("phrase")
     starts = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_WORDS - 1)), lambda i: (
         (F.get("words", i) == F.col("phrase")[0]) & (F.slice("words", i + 1, n) == F.col("phrase"))))

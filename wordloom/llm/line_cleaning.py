@@ -31,7 +31,11 @@ BOILERPLATE = (
 #: Characters that separate the entries of a menu.
 SEPARATORS = ("|", "»", "›", "·", "•", "/", ">")
 
-_MARK_RUN = re.compile(rb"[!?.,;:~=_" + re.escape(SYMBOLS) + rb"]{2,}(?=\s|$)")
+#: A bullet, number or heading mark at the start of a line says nothing about the rest.
+_LEADING_MARK = re.compile("^\\s*(?:[-*#>+•·»›]+|[0-9]{1,3}[.)])\\s+".encode())
+#: A word's closing run of punctuation or symbols; three dots are ordinary.
+_MARK_RUN = re.compile(rb"(?!\.\.\.(?:\s|$))(?<![!?.,;:~=_" + re.escape(SYMBOLS) + rb"])[!?.,;:~=_"
+                       + re.escape(SYMBOLS) + rb"]{2,}(?=\s|$)")
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)).encode())
 _WHOLE_PHRASE = re.compile(rf"(?<![\w-])(?:{'|'.join(map(re.escape, BOILERPLATE))})(?![\w-])")
 _LETTER_WORD = re.compile(r"[^\W\d_]+")
@@ -48,8 +52,12 @@ class CleaningRules:
     max_marked_share: float = 0.3
     #: Share of a line's characters that may be symbols.
     max_symbol_share: float = 0.1
+    #: Marked words or symbols below which a line's punctuation is never unusual.
+    min_marks: int = 3
     #: Share of a line's words that may be menu separators.
     max_separator_share: float = 0.2
+    #: Separators between its entries that make a line a menu.
+    min_separators: int = 2
     #: Share of a line's words, years and signs aside, that may belong to boilerplate phrases.
     max_boilerplate_share: float = 0.5
     #: Share of a document's words that its failing lines may hold.
@@ -67,13 +75,14 @@ def boilerplate_share(line: bytes) -> float:
 
 def failed_rule(line: bytes, rules: CleaningRules = CleaningRules()) -> str | None:
     """The first rule that a line fails, or None; lines without a word fail none."""
+    line = _LEADING_MARK.sub(b"", line)
     words = line.split()
     if not words:
         return None
-    if sum(w in _SEPARATORS for w in words) > rules.max_separator_share * len(words):
+    if sum(w in _SEPARATORS for w in words[1:-1]) >= max(rules.min_separators, rules.max_separator_share * len(words)):
         return "navigation"
-    if (len(_MARK_RUN.findall(line)) > rules.max_marked_share * len(words)
-            or symbol_count(line) > rules.max_symbol_share * len(line)):
+    if (len(_MARK_RUN.findall(line)) >= max(rules.min_marks, rules.max_marked_share * len(words))
+            or symbol_count(line) >= max(rules.min_marks, rules.max_symbol_share * len(line))):
         return "punctuation"
     if boilerplate_share(line) > rules.max_boilerplate_share:
         return "boilerplate"

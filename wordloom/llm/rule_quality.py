@@ -11,7 +11,8 @@ fit; every document is scored.
 
 Null and empty texts have zero for every statistic and are scored by the same rules.
 Repeated rows get equal scores. Labels that are null, belong to no document or are held out
-are not used; labels of a single value give no rule and a constant score.
+are not used; labels of a single value give no rule and a constant score, and without any label
+every score is one half. Without documents there are no rows.
 """
 
 from __future__ import annotations
@@ -75,6 +76,8 @@ def fit_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
     """Intercept and weighted rules, fitted on the statistics and ``label`` (0 or 1)."""
     rows = VectorAssembler(inputCols=list(STATISTICS), outputCol="statistics").transform(labelled).cache()
     try:
+        if rows.isEmpty():
+            return 0.0, {}
         forest = RandomForestClassifier(featuresCol="statistics", numTrees=trees, maxDepth=depth, seed=1).fit(rows)
         rules = tree_rules(forest.toDebugString)
         held = F.array(*(rule_column(rule).cast("double") for rule in rules)) if rules else F.array(F.lit(0.0))

@@ -13,7 +13,7 @@ their ids; every document is scored, over its whole text.
 
 Null and empty texts have no features and get the base rate. Rows that are repeated get
 equal scores. Labels that are null, belong to no document or are held out are not used.
-Without any usable label there is nothing to fit and ``fit_toxicity`` raises.
+Without any usable label every score is 0. Without documents there are no rows.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class ToxicityModel:
 
     terms: np.ndarray
     values: np.ndarray
-    machine: FMClassificationModel
+    machine: FMClassificationModel | None
 
 
 def hashed_terms(text: bytes | None) -> list[int]:
@@ -104,6 +104,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     rows = labelled.select("label", all_terms(F.col("text")).alias("terms")).repartition(TRAINING_PARTITIONS).cache()
     try:
         terms, values = term_values(rows)
+        if rows.isEmpty():
+            return ToxicityModel(terms, values, None)
         # More steps learn the rare words of single texts by heart.
         machine = FMClassifier(factorSize=4, regParam=0.01, stepSize=0.1, maxIter=25, seed=1)
         vectors = rows.select("label", feature_vector(F.col("terms"), terms, values).alias("features"))
@@ -114,6 +116,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the text is toxic."""
+    if model.machine is None:
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
     features = feature_vector(all_terms(F.col("text")), model.terms, model.values)
     vectors = docs.select("doc_id", features.alias("features"))
     return model.machine.transform(vectors).select("doc_id", vector_to_array("probability")[1].alias("score"))
