@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from wordloom.sources.crawl import CRAWL_SCHEMA
@@ -45,3 +46,37 @@ def test_daily_term_counts_drop_late_records(spark, work_dir):
     assert got == [(5, "alpha", 2), (5, "beta", 1), (6, "beta", 1)]
     late = [(r.day.day, r.n_late) for r in jobs.read_late_counts(spark, out).collect()]
     assert late == [(5, 1)]
+
+
+def _page(batch, url, versions):
+    return (url, 10 * batch, T0, 1, versions)
+
+
+def test_merged_table_reads_the_newest_snapshot_and_later_batches(spark, work_dir):
+    table = dataclasses.replace(jobs.PAGES, snapshot_every=3)
+
+    def add(batch_id, *rows):
+        table.add(spark.createDataFrame(rows, table.schema), work_dir, batch_id)
+
+    def keys(**kwargs):
+        return {r.url: r.doc_key for r in table.read(spark, work_dir, **kwargs).collect()}
+
+    assert keys() == {}
+    add(0, _page(0, "a", 1), _page(0, "b", 1))
+    add(1, _page(1, "a", 2))
+    add(2, _page(2, "c", 1))
+    add(3, _page(3, "b", 2))
+    assert keys() == {"a": 10, "b": 30, "c": 20} and keys(before=2) == {"a": 10, "b": 0}
+    plan = table.read(spark, work_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "upto=2" in plan and "(batch#" in plan
+    # A batch that is run again after a failure replaces its own rows, also in the snapshot.
+    add(2, _page(2, "c", 1), _page(2, "d", 1))
+    assert keys() == {"a": 10, "b": 30, "c": 20, "d": 20}
+
+
+def test_an_unfinished_snapshot_is_not_read(spark, work_dir):
+    table = dataclasses.replace(jobs.DOC_FREQUENCIES, snapshot_every=100)
+    for batch_id in range(2):
+        table.add(spark.createDataFrame([(1, 5)], table.schema), work_dir, batch_id)
+    spark.createDataFrame([(1, 999)], table.schema).write.parquet(f"{work_dir}/doc_freq/snapshots/upto=1")
+    assert [tuple(r) for r in table.read(spark, work_dir).collect()] == [(1, 10)]

@@ -24,7 +24,7 @@ from ..operators.tokens import token_rows
 from ..operators.vocabulary import number_in_order
 from ..sources.crawl import CRAWL_COLUMNS
 from ..sources.text_files import with_decoded
-from .batches import batch_writer, read_before, read_latest, read_sum, read_table_or_empty, run_available
+from .batches import MergedTable, batch_writer, greatest, read_before, read_table_or_empty, run_available, summed
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
@@ -86,6 +86,10 @@ def read_tfidf_features(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------- windowed term counts
 
+DAILY_TERMS = MergedTable("counts", "window_start timestamp, term string, n bigint", summed(["window_start", "term"], ["n"]))
+LATE_RECORDS = MergedTable("late", "day date, n_late bigint", summed(["day"], ["n_late"]))
+
+
 def _daily_term_increments(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
     late = batch.where(_too_late())
     kept = _filtered_tokens(batch.where(~_too_late()).select("crawled_at", "text"))
@@ -105,17 +109,21 @@ def run_daily_term_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str)
     crawl time) are dropped and counted per arrival day in ``late``. Each
     micro-batch writes its increments; the result is their sum.
     """
-    q = dedup_deliveries(stream).writeStream.foreachBatch(batch_writer(out_dir, _daily_term_increments))
+    q = dedup_deliveries(stream).writeStream.foreachBatch(
+        batch_writer(out_dir, _daily_term_increments, (DAILY_TERMS, LATE_RECORDS)))
     run_available(q, checkpoint_dir)
 
 
 def read_daily_term_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_sum(spark, f"{out_dir}/counts", "window_start timestamp, term string, n bigint",
-                    ["window_start", "term"], ["n"])
+    return DAILY_TERMS.read(spark, out_dir)
 
 
 def read_late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_sum(spark, f"{out_dir}/late", "day date, n_late bigint", ["day"], ["n_late"])
+    return LATE_RECORDS.read(spark, out_dir)
+
+
+HOST_HOURS = MergedTable("counts", "host string, window_start timestamp, n_documents bigint, n_tokens bigint",
+                         summed(["host", "window_start"], ["n_documents", "n_tokens"]))
 
 
 def _host_hour_increments(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -133,19 +141,19 @@ def run_host_hourly_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str)
     they are written, so a host with a large share of the stream writes one
     row per hour and batch.
     """
-    q = dedup_deliveries(stream).writeStream.foreachBatch(batch_writer(out_dir, _host_hour_increments))
+    q = dedup_deliveries(stream).writeStream.foreachBatch(
+        batch_writer(out_dir, _host_hour_increments, (HOST_HOURS,)))
     run_available(q, checkpoint_dir)
 
 
 def read_host_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_sum(spark, f"{out_dir}/counts",
-                    "host string, window_start timestamp, n_documents bigint, n_tokens bigint",
-                    ["host", "window_start"], ["n_documents", "n_tokens"])
+    return HOST_HOURS.read(spark, out_dir)
 
 
 # ------------------------------------------------------------ new terms
 
-_SEEN_SCHEMA = "term string, first_day date"
+SEEN_TERMS = MergedTable("seen", "term string, first_day date",
+                         lambda rows: rows.groupBy("term").agg(F.min("first_day").alias("first_day")))
 
 
 def _new_terms_maker(out_dir: str):
@@ -154,8 +162,7 @@ def _new_terms_maker(out_dir: str):
         docs = _filtered_tokens(batch.select(F.to_date("ingested_at").alias("day"), "text"))
         terms = (token_rows(docs, "day", F.col("filtered_tokens"), with_pos=False).where(F.length("term") > 1)
                  .groupBy("term").agg(F.min("day").alias("first_day")))
-        seen = (read_before(spark, f"{out_dir}/seen", _SEEN_SCHEMA, batch_id)
-                .groupBy("term").agg(F.min("first_day").alias("_prev")))
+        seen = SEEN_TERMS.read(spark, out_dir, before=batch_id).withColumnRenamed("first_day", "_prev")
         changed = (terms.join(seen, "term", "left")
                    .where(F.col("_prev").isNull() | (F.col("first_day") < F.col("_prev")))
                    .select("term", "first_day"))
@@ -171,7 +178,7 @@ def run_new_terms_daily(stream: DataFrame, out_dir: str, checkpoint_dir: str) ->
     term only when no earlier batch has seen it, or has seen it only on a later
     day (records may arrive out of day order).
     """
-    q = stream.writeStream.foreachBatch(batch_writer(out_dir, _new_terms_maker(out_dir)))
+    q = stream.writeStream.foreachBatch(batch_writer(out_dir, _new_terms_maker(out_dir), (SEEN_TERMS,)))
     run_available(q, checkpoint_dir)
 
 
@@ -179,9 +186,8 @@ def read_new_terms_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per arrival day: new terms and the vocabulary size up to that day."""
     from pyspark.sql import Window
 
-    seen = read_table_or_empty(spark, f"{out_dir}/seen", _SEEN_SCHEMA)
-    first = seen.groupBy("term").agg(F.min("first_day").alias("day"))
-    new = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_terms"))
+    first = SEEN_TERMS.read(spark, out_dir)
+    new = first.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("new_terms"))
     days = read_table_or_empty(spark, f"{out_dir}/days", "day date").select("day").distinct()
     # One row per calendar day: a small table, ordered in one partition.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -192,6 +198,11 @@ def read_new_terms_daily(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- page upserts
 
+# A later batch has counted more versions of a url, whatever its current one is.
+PAGES = MergedTable("pages", "url string, doc_key bigint, crawled_at timestamp, n_terms bigint, n_versions bigint",
+                    greatest(["url"], ["doc_key", "crawled_at", "n_terms", "n_versions"], ["n_versions"]))
+
+
 def run_page_features(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Keep one current row per url: the version with the latest crawl time
     (then arrival time, then key) and the number of versions seen.
@@ -199,8 +210,8 @@ def run_page_features(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> N
     Repeated deliveries are dropped first (document keys seen are kept in
     state), so a streaming aggregation keyed by url only needs a fixed-size
     state per url: its current version and a version count, however often
-    the url is re-crawled. Each micro-batch writes the urls it changed, and
-    readers keep each url's newest row.
+    the url is re-crawled. Each micro-batch merges the urls it changed into
+    the page table.
     """
     recs = _filtered_tokens(dedup_deliveries(stream).where(F.col("url").isNotNull()))
     recs = recs.withColumn("n_terms", F.size(F.filter("filtered_tokens", lambda t: F.length(t) > 1)))
@@ -211,24 +222,28 @@ def run_page_features(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> N
     rows = agg.select("url", F.col("cur.doc_key").alias("doc_key"), F.col("cur.crawled_at").alias("crawled_at"),
                       F.col("cur.n_terms").cast("bigint").alias("n_terms"),
                       F.col("n_versions").cast("bigint").alias("n_versions"))
-    q = rows.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir, lambda b, i: {"pages": b}))
+    q = rows.writeStream.outputMode("update").foreachBatch(
+        batch_writer(out_dir, lambda b, i: {"pages": b}, (PAGES,)))
     run_available(q, checkpoint_dir)
 
 
 def read_page_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, f"{out_dir}/pages",
-                       "url string, doc_key bigint, crawled_at timestamp, n_terms bigint, n_versions bigint",
-                       ["url"], ["doc_key", "crawled_at", "n_terms", "n_versions"])
+    return PAGES.read(spark, out_dir)
 
 
 # ---------------------------------------------------------- IDF increments
 
+#: The number of documents is stored with the frequencies, under the bucket -1, so both are always of the same batches.
+DOC_FREQUENCIES = MergedTable("doc_freq", "bucket int, doc_freq bigint", summed(["bucket"], ["doc_freq"]))
+ALL_DOCUMENTS = -1
+
+
 def _idf_increments(num_features: int):
     def make(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         docs = _filtered_tokens(batch.select("doc_key", "text"))
         tf = hs.hashed_tf_table(docs, "doc_key", "filtered_tokens", num_features)
-        return {"doc_freq": tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq")),
-                "n_docs": batch.agg(F.count(F.lit(1)).alias("n_docs"))}
+        n_docs = batch.agg(F.lit(ALL_DOCUMENTS).alias("bucket"), F.count(F.lit(1)).alias("doc_freq"))
+        return {"doc_freq": tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq")).union(n_docs)}
     return make
 
 
@@ -236,18 +251,17 @@ def run_idf_update(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                    num_features: int = hs.DEFAULT_NUM_FEATURES) -> None:
     """Add each batch's new documents to stored bucket document frequencies.
 
-    Every document key ever counted stays in the deduplication state; the
-    frequencies themselves are stored as per-batch increments with the
-    document count next to them.
+    Every document key ever counted stays in the deduplication state.
     """
-    q = dedup_deliveries(stream).writeStream.foreachBatch(batch_writer(out_dir, _idf_increments(num_features)))
+    q = dedup_deliveries(stream).writeStream.foreachBatch(
+        batch_writer(out_dir, _idf_increments(num_features), (DOC_FREQUENCIES,)))
     run_available(q, checkpoint_dir)
 
 
 def read_idf_weights(spark: SparkSession, out_dir: str, num_features: int = hs.DEFAULT_NUM_FEATURES) -> hs.IdfModel:
-    """The current IDF model: summed increments and the stored document count."""
-    df = read_sum(spark, f"{out_dir}/doc_freq", "bucket int, doc_freq bigint", ["bucket"], ["doc_freq"])
-    n = read_table_or_empty(spark, f"{out_dir}/n_docs", "n_docs bigint").agg(F.sum("n_docs")).collect()[0][0] or 0
+    """The current IDF model, from the stored frequencies and document count."""
+    df = DOC_FREQUENCIES.read(spark, out_dir)
+    n = df.where(F.col("bucket") == ALL_DOCUMENTS).agg(F.sum("doc_freq")).first()[0] or 0
     return hs.IdfModel(hs.idf_weights(spark, df, int(n), num_features), int(n), num_features)
 
 
@@ -286,6 +300,11 @@ def read_vocabulary(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_table_or_empty(spark, f"{out_dir}/vocabulary", _VOCAB_SCHEMA).drop("batch")
 
 
+FILE_VERSIONS = MergedTable(
+    "versions", "path string, file_id bigint, modified_at timestamp, text string",
+    greatest(["path"], ["file_id", "modified_at", "text"], ["modified_at", "file_id"]))
+
+
 def _file_versions(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
     d = with_decoded(batch)
     return {"versions": d.where("valid_utf8").select("path", "file_id", "modified_at", "text"),
@@ -294,16 +313,12 @@ def _file_versions(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
 
 
 def run_text_file_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
-    """Decode new listings, quarantine invalid ones, store valid versions."""
-    q = stream.writeStream.foreachBatch(batch_writer(out_dir, _file_versions))
+    """Decode new listings, quarantine invalid ones, merge valid ones into the table of current files."""
+    q = stream.writeStream.foreachBatch(batch_writer(out_dir, _file_versions, (FILE_VERSIONS,)))
     run_available(q, checkpoint_dir)
 
 
 def read_text_files_current(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per path, its valid version with the latest modification time (then
     the larger listing id)."""
-    v = read_table_or_empty(spark, f"{out_dir}/versions",
-                            "path string, file_id bigint, modified_at timestamp, text string")
-    cur = v.groupBy("path").agg(F.max_by(F.struct("file_id", "modified_at", "text"),
-                                         F.struct("modified_at", "file_id")).alias("c"))
-    return cur.select("path", "c.file_id", "c.modified_at", "c.text")
+    return FILE_VERSIONS.read(spark, out_dir)
