@@ -4,8 +4,11 @@ A line's tokens are the hashes of its distinct runs of five lower-cased words; a
 line is one token. Two lines match when the Jaccard similarity of their tokens is at least
 ``THRESHOLD``. Every line with an earlier match is found, without comparing all lines:
 
-* tokens are put in one global order, the rare ones first. Matching lines then share a
-  token in their *prefix*, the first fifth or so of their tokens;
+* tokens are put in one global order. Matching lines then share a token in their *prefix*,
+  the first fifth or so of their tokens. Only lines that share one, in an order by hash
+  alone, are looked at further;
+* among those, the order puts rare tokens first, so that lines which only have a common
+  passage in common do not meet;
 * a shared prefix token counts only if the lines' *lengths* allow the similarity, and if
   enough tokens follow its *position* in both lines;
 * each line carries 64 parity bits of its tokens. Two lines differ in at least as many
@@ -14,7 +17,7 @@ line is one token. Two lines match when the Jaccard similarity of their tokens i
 
 Lines that share a prefix token are first compared with the earliest of them only. In a
 group of near copies that settles most lines at a cost that grows with the group and not
-with its square; only lines still without a match are compared with all others.
+with its square; only lines still without a match are compared with others.
 
 Equal lines are compared once; lines and word runs are told apart by 64-bit hashes. Lines
 are ordered by ``doc_id`` and then by their place in the text, and every line with an
@@ -22,144 +25,84 @@ earlier match goes, whether or not that match goes as well.
 
 Null texts stay null. Lines without a word never match and stay. Rows that repeat a
 document are the same document and are treated alike. Rows without ``doc_id`` come first.
-Any order of tokens gives the same matches, so the estimated counts of the frequent ones,
-which only place them last, cannot change the result.
+Any order of tokens gives the same matches, so how well rare tokens are known changes the
+work and never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from xxhash import xxh64_intdigest
 
-from wordloom.llm.words import space_words
-from wordloom.session import new_work_dir, read_table
+from wordloom.session import read_table, stored
 
-SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-#: How many frequent tokens are told apart.
-FREQUENT_TOKENS = 1000
-#: Bytes of lines whose tokens a task holds at a time; a longer line is held alone.
-BYTES_AT_ONCE = 4 << 20
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def line_tokens(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of lower-cased lines, repeats included, and the index of each token's line."""
-    words, lengths = [], []
-    for line in lines:
-        found = space_words(line)
-        if found:
-            found += [b""] * (SHINGLE_WORDS - len(found))
-        words += found
-        lengths.append(len(found))
-    n = max(0, len(words) - SHINGLE_WORDS + 1)
-    single = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    owner = np.repeat(np.arange(len(lines)), lengths)
-    hashes = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * _FACTOR + single[i:i + n]
-    whole = owner[:n] == owner[len(owner) - n:]
-    return hashes[whole].view(np.int64), owner[:n][whole]
-
-
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The distinct lines of ``batch``, a bounded number of bytes at a time."""
-    batch = batch.take(pa.array(np.sort(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])))
-    ends = np.cumsum([len(line.as_buffer()) for line in batch["line"]])
-    edges = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE, prepend=-1)).tolist()
-    for a, b in zip(edges, [*edges[1:], len(batch)]):
-        yield batch.slice(a, b - a)
-
-
-def _per_part(work: Callable[[pa.RecordBatch], dict]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _parts(batch):
-                yield pa.RecordBatch.from_pydict(work(part))
-    return run
+#: Counters for the frequency of tokens; tokens share them by hash.
+COUNTERS = 1 << 14
+_SPACE = " \t\x0b\f\r"
+_LOW_BITS = (1 << 56) - 1
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
     """``place`` (document and line number), lower-cased ``line`` and ``line_id`` of every line with a word."""
     lines = docs.select(_doc_key(docs).alias("doc"), F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "line"))
-    return lines.where(F.col("line").rlike(r"[^ \t\x0B\f\r]")).select(
-        F.struct("doc", "number").alias("place"), F.col("line").cast("binary").alias("line"),
-        F.xxhash64("line").alias("line_id"))
-
+    return lines.select(F.struct("doc", "number").alias("place"), F.btrim("line", F.lit(_SPACE)).alias("line")).where(
+        "line != ''").select("place", "line", F.xxhash64("line").alias("line_id"))
 
-def frequent_tokens(lines: DataFrame) -> list[int]:
-    """The most frequent tokens of all lines, the most frequent one first."""
-    tokens = lines.select("line_id", "line").mapInArrow(
-        _per_part(lambda part: {"token": line_tokens(part["line"].to_pylist())[0]}), "token long")
-    top = tokens.agg(F.expr(f"approx_top_k(token, {FREQUENT_TOKENS}, {10 * FREQUENT_TOKENS})").alias("top"))
-    return [item.item for item in top.first().top or []]
 
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """``lines`` with the distinct hashes of their runs of five words as ``tokens`` in place of ``line``."""
+    def joined(runs: str, following: str, distance: int) -> Column:
+        """Each run together with the one that starts ``distance`` words later, if any."""
+        rest = F.slice(following, distance + 1, F.greatest(F.size(following), F.lit(1)))
+        return F.zip_with(runs, rest, lambda a, b: F.xxhash64(a, b))
 
-def token_order(frequent: list[int]) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function that gives the distinct tokens of lines in the global order, with each line's start and size."""
-    known = np.array(sorted(frequent), np.int64)
-    falling = {token: len(frequent) - i for i, token in enumerate(frequent)}
-    ranks = np.array([falling[t] for t in known.tolist()] + [0], np.int64)
+    others = [c for c in lines.columns if c != "line"]
+    words = F.transform(F.split("line", f"[{_SPACE}]+"), lambda word: F.xxhash64(word))
+    runs = lines.select(*others, words.alias("one")).select("*", joined("one", "one", 1).alias("two"))
+    runs = runs.select("*", joined("two", "two", 2).alias("four")).select("*", joined("four", "one", 4).alias("five"))
+    whole = F.slice("five", 1, F.greatest(F.size("one") - 4, F.lit(1)))
+    return runs.select(*others, F.array_distinct(whole).alias("tokens"))
 
-    def ordered(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tokens, owner = line_tokens(lines)
-        at = np.searchsorted(known, tokens)
-        rank = np.where(np.append(known, 0)[at] == tokens, ranks[at], 0)
-        order = np.lexsort((tokens, rank, owner))
-        tokens, owner = tokens[order], owner[order]
-        new = (np.diff(owner, prepend=-1) != 0) | (np.diff(tokens, prepend=0) != 0)
-        tokens, owner = tokens[new], owner[new]
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        return tokens, starts, np.diff(starts, append=len(owner))
 
-    return ordered
+def _prefix(threshold: float) -> Column:
+    size = F.size("tokens")
+    return F.slice("tokens", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
 
 
-def lines_sharing_tokens(lines: DataFrame, frequent: list[int], threshold: float = THRESHOLD) -> DataFrame:
+def lines_sharing_tokens(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``line_id`` of the lines that have a token of their prefix in common with another line's prefix."""
-    ordered = token_order(frequent)
-
-    def prefixes(part: pa.RecordBatch) -> dict:
-        tokens, starts, size = ordered(part["line"].to_pylist())
-        length = size - np.ceil(size * threshold - 1e-9).astype(np.int64) + 1
-        short = np.arange(len(tokens)) < np.repeat(starts + length, size)
-        return {"token": tokens[short], "line_id": np.repeat(part["line_id"].to_numpy(), length)}
-
+    tokens = with_tokens(lines.select("line_id", "line")).select("line_id", F.sort_array("tokens").alias("tokens"))
     same = "over (partition by token)"
-    return lines.select("line_id", "line").mapInArrow(_per_part(prefixes), "token long, line_id long").select(
+    return tokens.select("line_id", F.explode(_prefix(threshold)).alias("token")).select(
         "line_id", F.expr(f"min(line_id) {same} < max(line_id) {same}").alias("shared")).where("shared").select(
         "line_id").distinct()
 
 
-def with_tokens(lines: DataFrame, frequent: list[int]) -> DataFrame:
-    """``line_id, first, tokens, parity`` of distinct lines, the tokens in the global order."""
-    ordered = token_order(frequent)
+def rare_first(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``tokens`` in an order that puts rare ones first.
 
-    def described(part: pa.RecordBatch) -> dict:
-        tokens, starts, _ = ordered(part["line"].to_pylist())
-        parity = np.bitwise_xor.reduceat(np.left_shift(1, tokens & 63), starts)
-        offsets = pa.array(np.append(starts, len(tokens)), pa.int32())
-        return {"line_id": part["line_id"], "first": part["first"], "parity": parity,
-                "tokens": pa.ListArray.from_arrays(offsets, pa.array(tokens))}
-
-    schema = T.StructType([lines.schema["line_id"], lines.schema["first"], T.StructField("parity", T.LongType()),
-                           T.StructField("tokens", T.ArrayType(T.LongType()))])
-    return lines.select("line_id", "first", "line").mapInArrow(_per_part(described), schema)
+    The upper bits of each token become the logarithm of its counter, the rest stays.
+    """
+    counter = F.pmod("token", F.lit(COUNTERS))
+    counts = lines.select(F.explode("tokens").alias("token")).groupBy(counter.alias("counter")).count()
+    levels = [0] * COUNTERS
+    for row in counts.select("counter", F.floor(4 * F.log2("count")).alias("level")).collect():
+        levels[row.counter] = min(row.level, 127)
+    known = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+    ranked = F.transform("tokens", lambda token: F.shiftleft(
+        F.get(known, F.pmod(token, F.lit(COUNTERS)).cast("int")), 56).bitwiseOR(token.bitwiseAND(F.lit(_LOW_BITS))))
+    return lines.withColumn("tokens", F.sort_array(ranked))
 
 
 def prefix_tokens(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """A row per prefix token that lines share; ``earliest`` is the first line with that token in its prefix."""
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
-    rows = lines.select("first", "line_id", size.alias("size"), "parity", F.posexplode(prefix).alias("position", "token"))
+    parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))))
+    rows = lines.select("number", F.size("tokens").alias("size"), parity.alias("parity"),
+                        F.posexplode(_prefix(threshold)).alias("position", "token"))
     same = "over (partition by token)"
-    return rows.select("*", F.expr(f"min(struct(first, line_id, size, parity, position)) {same}").alias("earliest"),
+    return rows.select("*", F.expr(f"min(struct(number, size, parity, position)) {same}").alias("earliest"),
                        F.expr(f"count(*) {same}").alias("n_lines")).where("n_lines > 1").drop("n_lines")
 
 
@@ -171,57 +114,51 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
     (size_a, size_b), (at_a, at_b), (parity_a, parity_b) = both("size"), both("position"), both("parity")
     total = size_a + size_b
     # A matching pair has its first shared token in both prefixes; all others follow that one.
-    return ((F.col(f"{b}.first") < F.col(f"{a}.first"))
+    return ((F.col(f"{b}.number") < F.col(f"{a}.number"))
             & (F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b) - 1e-6)
             & (F.least(size_a - at_a, size_b - at_b) >= threshold / (1 + threshold) * total - 1e-6)
             & (F.bit_count(parity_a.bitwiseXOR(parity_b)) <= (1 - threshold) / (1 + threshold) * total + 1e-6))
 
 
 def _matching(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame:
-    """``line_id`` of the ``later`` line of those pairs whose similarity is at least ``threshold``."""
-    compared = pairs.select(F.explode(F.array("later", "earlier")).alias("line_id")).distinct()
-    tokens = tokens.select("line_id", "tokens").join(compared, "line_id", "left_semi")
-    sides = pairs.join(tokens.toDF("later", "a"), "later").join(tokens.toDF("earlier", "b"), "earlier")
+    """``number`` of the ``later`` line of those pairs whose similarity is at least ``threshold``."""
+    tokens = tokens.select("number", "tokens")
+    sides = pairs.join(tokens.toDF("earlier", "b"), "earlier").join(tokens.toDF("later", "a"), "later")
     common = F.size(F.array_intersect("a", "b"))
     return sides.where(common >= threshold * (F.size("a") + F.size("b") - common) - 1e-9).select(
-        F.col("later").alias("line_id")).distinct()
+        F.col("later").alias("number")).distinct()
 
 
-def near_repeats(lines: DataFrame, first: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def near_repeats(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``line_id`` of every line that matches another line whose ``first`` place is earlier."""
-    spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "line-pairs")
-
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
-
-    frequent = frequent_tokens(lines)
-    sharing = written(lines_sharing_tokens(lines, frequent, threshold), "sharing")
-    texts = lines.select("line_id", "line").join(sharing, "line_id", "left_semi")
-    tokens = written(with_tokens(texts.dropDuplicates(["line_id"]).join(first, "line_id"), frequent), "tokens")
+    numbered = lines.orderBy("first", "line_id").select(
+        "line_id", "line", F.monotonically_increasing_id().alias("number"))
+    tokens = stored(rare_first(stored(with_tokens(numbered), "line-tokens")), "ordered-line-tokens")
 
-    prefixes = written(prefix_tokens(tokens, threshold), "prefixes")
-    pair = F.col("a.line_id").alias("later"), F.col("b.line_id").alias("earlier")
-    with_earliest = prefixes.select(F.struct("first", "line_id", "size", "parity", "position").alias("a"),
+    prefixes = stored(prefix_tokens(tokens, threshold), "line-prefixes")
+    pair = F.col("a.number").alias("later"), F.col("b.number").alias("earlier")
+    with_earliest = prefixes.select(F.struct("number", "size", "parity", "position").alias("a"),
                                     F.col("earliest").alias("b")).where(_may_match("a", "b", threshold))
-    matched = written(_matching(written(with_earliest.select(*pair).distinct(), "earliest"), tokens, threshold), "matched")
+    matched = stored(_matching(with_earliest.select(*pair).distinct(), tokens, threshold), "matched-lines")
 
     # The earliest line with a token has been compared with all others that have it.
-    shared = prefixes.where(F.col("earliest.line_id") != F.col("line_id")).drop("earliest")
-    open_lines = shared.join(matched, "line_id", "left_anti")
+    shared = prefixes.where(F.col("earliest.number") != F.col("number")).drop("earliest")
+    open_lines = shared.join(matched, "number", "left_anti")
     others = open_lines.alias("a").join(shared.alias("b"), (F.col("a.token") == F.col("b.token")) & _may_match("a", "b", threshold))
-    return matched.union(_matching(written(others.select(*pair).distinct(), "others"), tokens, threshold))
+    found = matched.union(_matching(others.select(*pair).distinct(), tokens, threshold))
+    return tokens.select("number", "line_id").join(found, "number").select("line_id")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc`` and the ``numbers`` of its lines that match an earlier line."""
-    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
     lines = document_lines(docs)
-    lines.groupBy("line_id").agg(F.min("place").alias("first")).write.parquet(path)
-    first = spark.read.parquet(path)
-    near = near_repeats(lines, first, threshold).withColumn("near", F.lit(True))
-    known = first.join(near, "line_id", "left")
-    later = lines.select("place", "line_id").join(known, "line_id").where("near or first < place")
+    sharing = stored(lines_sharing_tokens(lines, threshold), "lines-sharing-tokens").withColumn("shared", F.lit(True))
+    distinct = lines.groupBy("line_id").agg(
+        F.min("place").alias("first"), F.count("*").alias("n_places"), F.first("line").alias("line"))
+    known = stored(distinct.join(sharing, "line_id", "left").where("shared or n_places > 1"), "known-lines")
+    near = near_repeats(known.where("shared"), threshold).withColumn("near", F.lit(True))
+    repeated = known.select("line_id", "first", "n_places").join(near, "line_id", "left").where("near or n_places > 1")
+    later = lines.select("place", "line_id").join(repeated, "line_id").where("near or first < place")
     return later.groupBy("place.doc").agg(F.collect_set("place.number").alias("numbers"))
 
 
