@@ -57,3 +57,13 @@ def test_nulls_repeated_rows_and_empty_tables(spark):
     got = sorted(((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()), key=str)
     assert got == sorted([(None, line), (1, "new"), (1, "new"), (2, None), (3, ""), (4, "")], key=str)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_very_long_lines_and_a_passage_that_many_lines_share(spark):
+    long = [f"w{i}" for i in range(50_000)]
+    shared = " ".join(f"s{i}" for i in range(40))
+    rows = [(0, " ".join(long)), (1, " ".join([*long[:-1], "changed"]))]
+    rows += [(i, shared + "".join(f" own{i}x{k}" for k in range(30))) for i in range(2, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    repeated = line_dedup.repeated_lines(docs).collect()
+    assert [(r.doc.doc_id, r.numbers) for r in repeated] == [(1, [0])]

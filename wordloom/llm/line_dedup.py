@@ -27,6 +27,10 @@ Null texts stay null. Lines without a word never match and stay. Rows that repea
 document are the same document and are treated alike. Rows without ``doc_id`` come first.
 Any order of tokens gives the same matches, so how well rare tokens are known changes the
 work and never the result.
+
+Arrays are exploded with the outer form throughout: for the plain one Spark adds a filter on
+the array's size below the steps that build it, and builds it several times. What is known of
+a whole text or line is worked out before it is exploded, not again for each part.
 """
 
 from __future__ import annotations
@@ -45,9 +49,10 @@ _LOW_BITS = (1 << 56) - 1
 
 def document_lines(docs: DataFrame) -> DataFrame:
     """``place`` (document and line number), lower-cased ``line`` and ``line_id`` of every line with a word."""
-    lines = docs.select(_doc_key(docs).alias("doc"), F.posexplode(F.split(F.lower("text"), "\n")).alias("number", "line"))
-    return lines.select(F.struct("doc", "number").alias("place"), F.btrim("line", F.lit(_SPACE)).alias("line")).where(
-        "line != ''").select("place", "line", F.xxhash64("line").alias("line_id"))
+    split = docs.select(_doc_key(docs).alias("doc"), F.split(F.lower("text"), "\n").alias("lines"))
+    lines = split.select("doc", F.posexplode_outer("lines").alias("number", "line"))
+    return lines.where(F.col("line").rlike(f"[^{_SPACE}]")).select(
+        F.struct("doc", "number").alias("place"), "line", F.xxhash64("line").alias("line_id"))
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
@@ -58,8 +63,8 @@ def with_tokens(lines: DataFrame) -> DataFrame:
         return F.zip_with(runs, rest, lambda a, b: F.xxhash64(a, b))
 
     others = [c for c in lines.columns if c != "line"]
-    words = F.transform(F.split("line", f"[{_SPACE}]+"), lambda word: F.xxhash64(word))
-    runs = lines.select(*others, words.alias("one")).select("*", joined("one", "one", 1).alias("two"))
+    words = F.array_remove(F.split("line", f"[{_SPACE}]+"), "")
+    runs = lines.select(*others, F.transform(words, lambda word: F.xxhash64(word)).alias("one")).select("*", joined("one", "one", 1).alias("two"))
     runs = runs.select("*", joined("two", "two", 2).alias("four")).select("*", joined("four", "one", 4).alias("five"))
     whole = F.slice("five", 1, F.greatest(F.size("one") - 4, F.lit(1)))
     return runs.select(*others, F.array_distinct(whole).alias("tokens"))
@@ -74,7 +79,7 @@ def lines_sharing_tokens(lines: DataFrame, threshold: float = THRESHOLD) -> Data
     """``line_id`` of the lines that have a token of their prefix in common with another line's prefix."""
     tokens = with_tokens(lines.select("line_id", "line")).select("line_id", F.sort_array("tokens").alias("tokens"))
     same = "over (partition by token)"
-    return tokens.select("line_id", F.explode(_prefix(threshold)).alias("token")).select(
+    return tokens.select("line_id", F.explode_outer(_prefix(threshold)).alias("token")).select(
         "line_id", F.expr(f"min(line_id) {same} < max(line_id) {same}").alias("shared")).where("shared").select(
         "line_id").distinct()
 
@@ -85,7 +90,7 @@ def rare_first(lines: DataFrame) -> DataFrame:
     The upper bits of each token become the logarithm of its counter, the rest stays.
     """
     counter = F.pmod("token", F.lit(COUNTERS))
-    counts = lines.select(F.explode("tokens").alias("token")).groupBy(counter.alias("counter")).count()
+    counts = lines.select(F.explode_outer("tokens").alias("token")).groupBy(counter.alias("counter")).count()
     levels = [0] * COUNTERS
     for row in counts.select("counter", F.floor(4 * F.log2("count")).alias("level")).collect():
         levels[row.counter] = min(row.level, 127)
@@ -99,8 +104,8 @@ def prefix_tokens(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """A row per prefix token that lines share; ``earliest`` is the first line with that token in its prefix."""
     parity = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))))
-    rows = lines.select("number", F.size("tokens").alias("size"), parity.alias("parity"),
-                        F.posexplode(_prefix(threshold)).alias("position", "token"))
+    described = lines.select("number", F.size("tokens").alias("size"), parity.alias("parity"), _prefix(threshold).alias("prefix"))
+    rows = described.select("number", "size", "parity", F.posexplode_outer("prefix").alias("position", "token"))
     same = "over (partition by token)"
     return rows.select("*", F.expr(f"min(struct(number, size, parity, position)) {same}").alias("earliest"),
                        F.expr(f"count(*) {same}").alias("n_lines")).where("n_lines > 1").drop("n_lines")
