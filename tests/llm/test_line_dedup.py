@@ -1,8 +1,10 @@
 """Line matches against a comparison of every line with every earlier one."""
 
 import random
+from pathlib import Path
 
 from wordloom.llm import line_dedup
+from wordloom.session import checkpoint_root
 
 
 def slow_tokens(line):
@@ -67,3 +69,22 @@ def test_very_long_lines_and_a_passage_that_many_lines_share(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     repeated = line_dedup.repeated_lines(docs).collect()
     assert [(r.doc.doc_id, r.numbers) for r in repeated] == [(1, [0])]
+
+
+def test_needed_ids_are_all_marked_and_few_others(spark):
+    ids, rows = spark.range(-500, 500), spark.range(-10_000, 10_000).withColumnRenamed("id", "key")
+    needed = [r.key for r in line_dedup.with_needed(rows, "key", ids).where("needed").collect()]
+    assert set(range(-500, 500)) <= set(needed)
+    assert len(needed) < 1_050
+
+
+def test_token_lists_are_written_once(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"{rng.randrange(1 << 40):x}" for _ in range(2_000)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, f"{line} end{i}") for i, line in enumerate(lines * 2)], "doc_id long, text string")
+    work = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(work.iterdir())
+    assert line_dedup.repeated_lines(docs).count() == len(lines)
+    written = sum(f.stat().st_size for folder in set(work.iterdir()) - before for f in folder.rglob("*.parquet"))
+    # The texts, their tokens and a fifth of these as prefixes.
+    assert written < 2.1 * len("".join(lines * 2))

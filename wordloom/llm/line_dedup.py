@@ -28,6 +28,9 @@ document are the same document and are treated alike. Rows without ``doc_id`` co
 Any order of tokens gives the same matches, so how well rare tokens are known changes the
 work and never the result.
 
+Texts and token lists are large next to their ids. Before they are moved between machines, a
+small shared bitmap of the ids that are needed sorts out nearly all others.
+
 Arrays are exploded with the outer form throughout: for the plain one Spark adds a filter on
 the array's size below the steps that build it, and builds it several times. What is known of
 a whole text or line is worked out before it is exploded, not again for each part.
@@ -43,6 +46,8 @@ from wordloom.session import read_table, stored
 THRESHOLD = 0.8
 #: Counters for the frequency of tokens; tokens share them by hash.
 COUNTERS = 1 << 14
+#: Rows of 64 bits in the bitmap of needed ids. With tens of millions of ids more of the others pass it, which costs time only.
+BITMAP_ROWS = 1 << 20
 _SPACE = " \t\x0b\f\r"
 _LOW_BITS = (1 << 56) - 1
 
@@ -63,13 +68,29 @@ def with_tokens(lines: DataFrame) -> DataFrame:
         return F.zip_with(runs, rest, lambda a, b: F.xxhash64(a, b))
 
     others = [c for c in lines.columns if c != "line"]
-    words = F.array_remove(F.split("line", f"[{_SPACE}]+"), "")
+    # Splitting at one plain character is much faster than at a pattern.
+    words = F.array_remove(F.split(F.regexp_replace("line", f"[{_SPACE[1:]}]", " "), " "), "")
     runs = lines.select(*others, F.transform(words, lambda word: F.xxhash64(word)).alias("one")).select("*", joined("one", "one", 1).alias("two"))
     runs = runs.select("*", joined("two", "two", 2).alias("four")).select("*", joined("four", "one", 4).alias("five"))
     whole = F.slice("five", 1, F.greatest(F.size("one") - 4, F.lit(1)))
     return runs.select(*others, F.array_distinct(whole).alias("tokens"))
 
 
+def with_needed(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """``rows`` and whether they are ``needed``: true if ``key`` is among the only column of ``ids``, and for few others."""
+    def place(value: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        return F.pmod(hashed, F.lit(BITMAP_ROWS)), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+
+    row, bit = place(ids.columns[0])
+    bitmap = ids.groupBy(row.alias("bitmap_row")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    row, bit = place(key)
+    needed = F.call_function("shiftright", F.col("bits"), bit).bitwiseAND(F.lit(1)) == 1
+    return rows.join(F.broadcast(bitmap), row == F.col("bitmap_row"), "left").select(
+        *rows.columns, F.coalesce(needed, F.lit(False)).alias("needed"))
+
+
 def _prefix(threshold: float) -> Column:
     size = F.size("tokens")
     return F.slice("tokens", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
@@ -127,7 +148,9 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
 
 def _matching(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame:
     """``number`` of the ``later`` line of those pairs whose similarity is at least ``threshold``."""
-    tokens = tokens.select("number", "tokens")
+    pairs = stored(pairs, "line-pairs")
+    numbers = pairs.select(F.explode(F.array("earlier", "later")).alias("number"))
+    tokens = with_needed(tokens.select("number", "tokens"), "number", numbers).where("needed").drop("needed")
     sides = pairs.join(tokens.toDF("earlier", "b"), "earlier").join(tokens.toDF("later", "a"), "later")
     common = F.size(F.array_intersect("a", "b"))
     return sides.where(common >= threshold * (F.size("a") + F.size("b") - common) - 1e-9).select(
@@ -138,9 +161,9 @@ def near_repeats(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``line_id`` of every line that matches another line whose ``first`` place is earlier."""
     numbered = lines.orderBy("first", "line_id").select(
         "line_id", "line", F.monotonically_increasing_id().alias("number"))
-    tokens = stored(rare_first(stored(with_tokens(numbered), "line-tokens")), "ordered-line-tokens")
+    tokens = stored(with_tokens(numbered), "line-tokens")
 
-    prefixes = stored(prefix_tokens(tokens, threshold), "line-prefixes")
+    prefixes = stored(prefix_tokens(rare_first(tokens), threshold), "line-prefixes")
     pair = F.col("a.number").alias("later"), F.col("b.number").alias("earlier")
     with_earliest = prefixes.select(F.struct("number", "size", "parity", "position").alias("a"),
                                     F.col("earliest").alias("b")).where(_may_match("a", "b", threshold))
@@ -157,10 +180,11 @@ def near_repeats(lines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc`` and the ``numbers`` of its lines that match an earlier line."""
     lines = document_lines(docs)
-    sharing = stored(lines_sharing_tokens(lines, threshold), "lines-sharing-tokens").withColumn("shared", F.lit(True))
-    distinct = lines.groupBy("line_id").agg(
-        F.min("place").alias("first"), F.count("*").alias("n_places"), F.first("line").alias("line"))
-    known = stored(distinct.join(sharing, "line_id", "left").where("shared or n_places > 1"), "known-lines")
+    sharing = stored(lines_sharing_tokens(lines, threshold), "lines-sharing-tokens")
+    distinct = with_needed(lines, "line_id", sharing).groupBy("line_id").agg(
+        F.min("place").alias("first"), F.count("*").alias("n_places"), F.first(F.when(F.col("needed"), F.col("line"))).alias("line"))
+    shared = sharing.withColumn("shared", F.lit(True))
+    known = stored(distinct.join(shared, "line_id", "left").where("shared or n_places > 1"), "known-lines")
     near = near_repeats(known.where("shared"), threshold).withColumn("near", F.lit(True))
     repeated = known.select("line_id", "first", "n_places").join(near, "line_id", "left").where("near or n_places > 1")
     later = lines.select("place", "line_id").join(repeated, "line_id").where("near or first < place")
