@@ -333,7 +333,9 @@ def chosen_rows(spark: SparkSession, base_dir: str, explicit_only: bool = False)
     """Rows to project per request and the left-out requests.
 
     Returns ``(rows, left_out)``: ``rows`` is ``(set_id, pos, word, vec)``;
-    ``left_out`` is ``(set_id, reason)``.
+    ``left_out`` is ``(set_id, reason)``. Requests for all words have the same
+    rows and hence the same fit: one of them stands for all in both tables
+    until :func:`for_all_words_requests` repeats what was found for it.
     """
     raw = emb.raw_vectors(emb.read_word_vectors(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     sets = read_table(spark, base_dir, "projection_sets")
@@ -348,10 +350,11 @@ def chosen_rows(spark: SparkSession, base_dir: str, explicit_only: bool = False)
         sampled_req = sets.where(F.col("words").isNull() & (F.col("sample_size") > 0))
         sampled = (sample_draws(sampled_req, numbered, n).join(raw, "word")
                    .select("set_id", F.col("draw").alias("pos"), "word", "vec"))
-        all_req = sets.where(F.col("words").isNull() & (F.coalesce("sample_size", F.lit(0)) <= 0)).select("set_id")
+        requests = all_words_requests(sets)
         words = numbered.join(raw, "word").select(F.col("idx").cast("int").alias("pos"), "word", "vec")
-        every = _attach_all(all_req, words)
+        every = words.crossJoin(F.broadcast(requests.select(F.col("first").alias("set_id")).distinct()))
         rows = rows.unionByName(sampled).unionByName(every)
+        sets = sets.join(requests.where("set_id != first"), "set_id", "left_anti")
     counts = rows.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"))
     small = counts.where(F.col("n") < 3).select("set_id")
     target = sets.where(F.col("words").isNotNull()) if explicit_only else sets
@@ -362,29 +365,17 @@ def chosen_rows(spark: SparkSession, base_dir: str, explicit_only: bool = False)
     return rows.join(small, "set_id", "left_anti"), left
 
 
-# Request ids attached per pass when every usable word is projected.
-ALL_WORDS_IDS_PER_PASS = 1000
+def all_words_requests(sets: DataFrame) -> DataFrame:
+    """``set_id`` of every request for all usable words, and the ``first`` of them."""
+    ids = sets.where(F.col("words").isNull() & (F.coalesce("sample_size", F.lit(0)) <= 0)).select("set_id")
+    return ids.crossJoin(F.broadcast(ids.agg(F.min("set_id").alias("first"))))
 
 
-def _attach_all(all_req: DataFrame, words: DataFrame) -> DataFrame:
-    """Every usable word for each request that asks for all of them.
-
-    The ids of such requests are inlined as literals, at most
-    :data:`ALL_WORDS_IDS_PER_PASS` per pass; each word row is copied once per
-    request, which is the output those requests ask for.
-    """
-    ids = [r[0] for r in all_req.orderBy("set_id").collect()]
-    parts = []
-    for i in range(0, len(ids), ALL_WORDS_IDS_PER_PASS):
-        chunk = ids[i:i + ALL_WORDS_IDS_PER_PASS]
-        parts.append(words.select(F.explode(F.array(*[F.lit(x).cast("bigint") for x in chunk])).alias("set_id"),
-                                  "pos", "word", "vec"))
-    if not parts:
-        return words.select(F.lit(0).cast("bigint").alias("set_id"), "pos", "word", "vec").limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def for_all_words_requests(found: DataFrame, requests: DataFrame) -> DataFrame:
+    """``found`` with the rows of the first request for all words repeated for each such request."""
+    copies = F.broadcast(requests.select(F.col("set_id").alias("copy"), "first"))  # two ids per request
+    return found.join(copies, F.col("set_id") == F.col("first"), "left").select(
+        *(F.coalesce("copy", "set_id").alias(c) if c == "set_id" else c for c in found.columns))
 
 
 def project_word_sets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -396,8 +387,9 @@ def project_word_sets(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     fits = pj.fit_pca(rows, "set_id")
     coords = pj.project(rows, fits, "set_id").select("set_id", F.col("pos").cast("int"), "word", "pc1", "pc2")
-    coords.write.mode("errorifexists").parquet(f"{out}/coordinates")
-    left.write.mode("errorifexists").parquet(f"{out}/left_out")
+    requests = all_words_requests(read_table(spark, base_dir, "projection_sets"))
+    for_all_words_requests(coords, requests).write.mode("errorifexists").parquet(f"{out}/coordinates")
+    for_all_words_requests(left, requests).write.mode("errorifexists").parquet(f"{out}/left_out")
     return spark.read.parquet(f"{out}/coordinates")
 
 
