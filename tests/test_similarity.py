@@ -175,3 +175,28 @@ def test_kernel_scores_questions_in_chunks(monkeypatch):
     assert whole[["qid", "word"]].equals(chunked[["qid", "word"]])
     assert np.allclose(whole.score, chunked.score, atol=1e-12)
     assert len(whole) == 27 and "c1" not in set(whole.word)
+
+
+def test_candidates_are_unpacked_once_per_block(monkeypatch):
+    import pandas as pd
+
+    vecs = _unit(np.random.default_rng(8), 60, 4)
+    words = [f"w{i:02d}" for i in range(60)]
+    q = pd.DataFrame({"qid": words, "qvec": list(vecs), "k": 3, "exclude": [[w] for w in words]})
+    c = pd.DataFrame({"word": words, "cvec": list(vecs)})
+    unpacked, stack = [], np.stack
+    monkeypatch.setattr(np, "stack", lambda arrays, **options: unpacked.append(len(arrays)) or stack(arrays, **options))
+    monkeypatch.setattr(sim, "SCORE_BYTES", 8 * 60 * 5)  # five questions a step
+    assert len(sim._block_kernel("qid", "word", sim._dense_scores)(q, c)) == 180
+    assert sum(unpacked) == 120
+
+
+@pytest.mark.parametrize("k", [1, 7, 200, 5000])
+def test_best_of_many_scores_with_ties_and_left_out_entries(k):
+    rng = np.random.default_rng(k)
+    keys = np.array([f"w{i:04d}" for i in rng.permutation(3000)], dtype=object)
+    for left_out in (0, 5, 2990):
+        scores = np.round(rng.normal(size=3000), 1)
+        scores[rng.permutation(3000)[:left_out]] = -np.inf
+        want = sorted((i for i in range(3000) if scores[i] > -np.inf), key=lambda i: (-scores[i], keys[i]))[:k]
+        assert sim._top_in_block(scores, keys, k).tolist() == want
