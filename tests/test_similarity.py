@@ -200,3 +200,29 @@ def test_best_of_many_scores_with_ties_and_left_out_entries(k):
         scores[rng.permutation(3000)[:left_out]] = -np.inf
         want = sorted((i for i in range(3000) if scores[i] > -np.inf), key=lambda i: (-scores[i], keys[i]))[:k]
         assert sim._top_in_block(scores, keys, k).tolist() == want
+
+
+@pytest.mark.parametrize("score_fn", [sim._dense_scores, sim._sparse_scores])
+def test_screened_blocks_give_the_same_answers(monkeypatch, score_fn):
+    import pandas as pd
+
+    rng = np.random.default_rng(12)
+    vecs = np.where(rng.random((1500, 40)) < np.linspace(0.9, 0.01, 40), rng.random((1500, 40)), 0.0)
+    vecs[:, 0] += 0.01
+    vecs[700:720] = vecs[3]  # more equal vectors than asked for
+    vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
+    at = [np.flatnonzero(v) for v in vecs]
+    weights = [v[i] for v, i in zip(vecs, at)]
+    keys = [f"w{i:04d}" for i in rng.permutation(1500)]
+    c = pd.DataFrame({"word": keys, "cvec": list(vecs), "c_idx": at, "c_val": weights})
+    q = pd.DataFrame({"qid": keys, "qvec": list(vecs), "q_idx": at, "q_val": weights, "k": [0, 5, 9] * 500,
+                      "exclude": [[w] for w in keys]}).iloc[:900]
+    monkeypatch.setattr(sim, "FREQUENT_FEATURES", 10)
+    screened = sim._block_kernel("qid", "word", score_fn)(q, c)
+    monkeypatch.setattr(sim, "SCREENED_FROM", 10_000)
+    whole = sim._block_kernel("qid", "word", score_fn)(q, c)
+    assert np.allclose(screened.score, whole.score, rtol=0, atol=1e-12)
+    twins = screened[screened.qid == keys[703]]
+    assert twins.word.tolist() == sorted({keys[3], *keys[700:720]} - {keys[703]})[:len(twins)]
+    if score_fn is sim._sparse_scores:
+        assert screened.equals(whole)
