@@ -175,12 +175,16 @@ def stopword_share(spark: SparkSession, base_dir: str) -> DataFrame:
 def term_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per filtered term: occurrences and number of documents holding it.
 
-    Counted in two combining steps, first per (document, term), then per term.
+    A document's first occurrence of a term is marked inside its row, so one
+    aggregation per term, combined on the map side, counts both.
     """
-    terms = explode_terms(filtered_token_docs(spark, base_dir))
-    per_doc = terms.groupBy("doc_key", "term").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("term").agg(F.sum("n").cast("bigint").alias("n_occurrences"),
-                                       F.count(F.lit(1)).cast("bigint").alias("n_documents"))
+    terms = F.filter("filtered_tokens", lambda t: F.length(t) > 1)
+    docs = filtered_token_docs(spark, base_dir).select(terms.alias("terms"))
+    marked = F.array(F.struct(F.col("terms").alias("terms"), F.lit(0).alias("first")),
+                     F.struct(F.array_distinct("terms").alias("terms"), F.lit(1).alias("first")))
+    rows = token_rows(docs.select(F.inline_outer(marked)), "first", F.col("terms"), with_pos=False)
+    return rows.groupBy("term").agg(F.count_if(F.col("first") == 0).cast("bigint").alias("n_occurrences"),
+                                    F.sum("first").cast("bigint").alias("n_documents"))
 
 
 def host_term_statistics(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
