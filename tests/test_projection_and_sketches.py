@@ -84,3 +84,15 @@ def test_pca_with_many_groups_per_task(spark, monkeypatch):
     for g, x in groups.items():
         c = x - x.mean(axis=0)
         assert np.isclose(fitted[g].trace, np.trace(c.T @ c), rtol=1e-9)
+
+
+def test_token_lists_are_counted_without_a_python_object_per_token():
+    import pyarrow as pa
+
+    from wordloom.operators.sketches import _misra_gries
+
+    batches = [pa.RecordBatch.from_pydict({"toks": [["a", "b", None, "a"], None, []]}),
+               pa.RecordBatch.from_pydict({"toks": pa.array([[]], pa.list_(pa.string()))}),
+               pa.RecordBatch.from_pydict({"toks": [["a"], ["c"]]})]
+    (found,) = _misra_gries("toks", 5, True)(batches)
+    assert {r["toks"]: r["n"] for r in found.to_pylist()} == {"a": 3, "b": 1, "c": 1}
