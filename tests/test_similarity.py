@@ -226,3 +226,18 @@ def test_screened_blocks_give_the_same_answers(monkeypatch, score_fn):
     assert twins.word.tolist() == sorted({keys[3], *keys[700:720]} - {keys[703]})[:len(twins)]
     if score_fn is sim._sparse_scores:
         assert screened.equals(whole)
+
+
+def test_every_word_is_found_when_centres_are_fitted_on_some(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    rng = np.random.default_rng(21)
+    words = [f"v{i:04d}" for i in range(600)]
+    cvecs = _unit(rng, 600, 8)
+    q, c = _frames(spark, cvecs[:30], [5] * 30, [[]] * 30, words, cvecs)
+    sizes, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+    monkeypatch.setattr(sim, "FIT_ROWS", 200, raising=False)
+    got = [tuple(r) for r in sim.ivf_top_k_cosine(q, c, n_lists=12, probe_fraction=1.0).collect()]
+    assert 100 < sizes[0] < 300
+    _check(got, _brute(cvecs[:30], [5] * 30, [[]] * 30, words, cvecs))
