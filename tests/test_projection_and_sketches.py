@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
+from wordloom.operators import projection
 from wordloom.operators.projection import fit_pca, project, project_with
 from wordloom.operators.sketches import heavy_hitters
 
@@ -96,3 +98,17 @@ def test_token_lists_are_counted_without_a_python_object_per_token():
                pa.RecordBatch.from_pydict({"toks": [["a"], ["c"]]})]
     (found,) = _misra_gries("toks", 5, True)(batches)
     assert {r["toks"]: r["n"] for r in found.to_pylist()} == {"a": 3, "b": 1, "c": 1}
+
+
+def test_few_groups_are_open_at_a_time_within_a_batch():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(2000, 3))
+    groups = np.arange(2000) % 1000
+    batch = pd.DataFrame({"g": groups, "centred": list(vectors)})
+    parts = list(projection._partial_scatter("g", 3)(iter([batch])))
+    assert max(map(len, parts)) <= projection.MAX_OPEN_GROUPS
+    found = pd.concat(parts)
+    assert sorted(found.g) == list(range(1000))
+    for g, scatter in zip(found.g, found.scatter):
+        x = vectors[groups == g]
+        assert np.allclose(scatter, (x.T @ x)[np.triu_indices(3)])

@@ -39,8 +39,11 @@ MAX_OPEN_GROUPS = 256
 
 
 def _partial_scatter(key: str, dim: int):
+    """Upper triangles of the groups' scatter matrices, which are symmetric."""
+    upper = np.triu_indices(dim)
+
     def emit(acc):
-        return pd.DataFrame({key: list(acc.keys()), "scatter": [m.reshape(-1) for m in acc.values()]})
+        return pd.DataFrame({key: list(acc.keys()), "scatter": list(acc.values())})
 
     def fn(batches):
         acc: dict = {}
@@ -49,11 +52,11 @@ def _partial_scatter(key: str, dim: int):
                 continue
             for k, g in pdf.groupby(key, sort=False):
                 x = np.stack(g["centred"].to_numpy()).astype(np.float64)
-                s = x.T @ x
+                s = (x.T @ x)[upper]
                 acc[k] = acc[k] + s if k in acc else s
-            if len(acc) > MAX_OPEN_GROUPS:
-                yield emit(acc)
-                acc = {}
+                if len(acc) >= MAX_OPEN_GROUPS:  # a batch may have thousands of small groups
+                    yield emit(acc)
+                    acc = {}
         if acc:
             yield emit(acc)
     return fn
@@ -65,12 +68,15 @@ def _signed(v: np.ndarray) -> np.ndarray:
 
 
 def _eigen(key: str, dim: int):
+    upper = np.triu_indices(dim)
+
     def fn(batches):
         for pdf in batches:
             axes1, axes2, ev1, ev2, trace = [], [], [], [], []
             for flat in pdf["scatter"]:
-                s = np.asarray(flat, dtype=np.float64).reshape(dim, dim)
-                s = (s + s.T) / 2.0
+                s = np.zeros((dim, dim))
+                s[upper] = flat
+                s.T[upper] = flat
                 w, v = np.linalg.eigh(s)
                 order = np.argsort(w)[::-1]
                 w = np.clip(w[order], 0.0, None)
