@@ -241,3 +241,17 @@ def test_every_word_is_found_when_centres_are_fitted_on_some(spark, monkeypatch)
     got = [tuple(r) for r in sim.ivf_top_k_cosine(q, c, n_lists=12, probe_fraction=1.0).collect()]
     assert 100 < sizes[0] < 300
     _check(got, _brute(cvecs[:30], [5] * 30, [[]] * 30, words, cvecs))
+
+
+def test_rough_scores_of_all_steps_share_their_memory():
+    import pandas as pd
+
+    rng = np.random.default_rng(3)
+    cvecs, qvecs = _unit(rng, 2000, 8), _unit(rng, 7, 8)
+    screen = sim._DenseScreen(pd.DataFrame({"cvec": list(cvecs)}))
+    questions = pd.DataFrame({"qvec": list(qvecs)})
+    first = screen.scores(questions.iloc[:4])
+    assert np.allclose(first, qvecs[:4] @ cvecs.T, atol=1e-6)
+    last = screen.scores(questions.iloc[4:])
+    assert np.allclose(last, qvecs[4:] @ cvecs.T, atol=1e-6)
+    assert np.shares_memory(first, last)
