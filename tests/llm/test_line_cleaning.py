@@ -1,5 +1,6 @@
 """Line rules and counts on small texts, against plain counting."""
 
+import pyarrow as pa
 import pytest
 
 from wordloom.llm import line_cleaning as lc
@@ -79,3 +80,16 @@ def test_texts_are_judged_once(spark):
 
 def test_no_documents(spark):
     assert lc.clean_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_few_verdicts_are_held_at_a_time(spark):
+    texts = [f"document {i} " + "with plain words " * (i % 40) for i in range(1203)]
+    kind = lc._COUNTS
+    judge = lc._verdicts(kind, lc.CleaningRules()).func
+    parts = list(judge(iter([pa.array([t.encode() for t in texts])])))
+    assert max(map(len, parts)) <= lc.STEP_DOCUMENTS
+    assert [v["n_words"] for part in parts for v in part.to_pylist()] == [len(t.split()) for t in texts]
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.n_words for r in lc.judge_documents(docs).collect()}
+    assert found == {i: len(t.split()) for i, t in enumerate(texts)}
